@@ -19,22 +19,18 @@ from switchboard.sources.dimensions import load_dimensions
 from switchboard.sources.tables import read_table
 from switchboard.sources.topic import table_as_topic
 from switchboard.streaming.jobs import (DEFAULT_LATENESS, Trigger, read_batches, read_upsert_log,
-                                        start_fact_load, start_fact_stream, start_upsert_log)
+                                        run_to_end, start_fact_load, start_fact_stream, start_upsert_log)
 
 DRAIN = Trigger(available_now=True)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-
-
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Messages decoded from the stream, committed with checkpointed offsets."""
     base = run_dir(spark, "stream_source")
     query = (table_as_topic(spark, folder).writeStream.format("parquet")
              .option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/messages")
              .trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
     return spark.read.parquet(f"{base}/messages")
 
 
@@ -43,7 +39,7 @@ def cdr_fact_stream(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     base = run_dir(spark, "cdr_fact_stream")
     dims = load_dimensions(spark, folder)
-    _run(start_fact_stream(table_as_topic(spark, folder), dims, f"{base}/facts", f"{base}/rejects",
+    run_to_end(start_fact_stream(table_as_topic(spark, folder), dims, f"{base}/facts", f"{base}/rejects",
                            f"{base}/checkpoint", DRAIN))
     return read_batches(spark, f"{base}/facts")
 
@@ -54,7 +50,7 @@ def micro_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "micro_batch_load")
     dims = load_dimensions(spark, folder)
     store = FactStore(spark, f"{base}/cdr_fact", base=read_table(spark, folder, "cdr_fact"))
-    _run(start_fact_load(table_as_topic(spark, folder), dims, store, f"{base}/checkpoint", DRAIN))
+    run_to_end(start_fact_load(table_as_topic(spark, folder), dims, store, f"{base}/checkpoint", DRAIN))
     return store.read()
 
 
@@ -72,7 +68,7 @@ def asr_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard table of vendor ASR per 15-minute window, upserted as windows change."""
     base = run_dir(spark, "asr_feed")
     agg = _asr_stream(_stream_attempts(spark, folder), "vend_id", "e_rel_cause")
-    _run(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
+    run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
     table = read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"])
     return table.select("window_start", "window_end", "vend_id", "seizures", "answered", "excluded", "asr",
                         "adjusted_asr")
@@ -86,8 +82,8 @@ def streaming_asr(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("vendor").alias("side"), F.col("vend_id").alias("party_id"), "*").drop("vend_id")
     customer = _asr_stream(final_rows(rows), "cust_id", "i_rel_cause").select(
         F.lit("customer").alias("side"), F.col("cust_id").alias("party_id"), "*").drop("cust_id")
-    _run(start_upsert_log(vendor, f"{base}/vendor_log", f"{base}/vendor_checkpoint", DRAIN))
-    _run(start_upsert_log(customer, f"{base}/customer_log", f"{base}/customer_checkpoint", DRAIN))
+    run_to_end(start_upsert_log(vendor, f"{base}/vendor_log", f"{base}/vendor_checkpoint", DRAIN))
+    run_to_end(start_upsert_log(customer, f"{base}/customer_log", f"{base}/customer_checkpoint", DRAIN))
     key = ["side", "window_start", "party_id"]
     table = read_upsert_log(spark, f"{base}/vendor_log", key).unionByName(
         read_upsert_log(spark, f"{base}/customer_log", key))
@@ -99,7 +95,7 @@ def sliding_asr(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor ASR over one-hour windows advancing every 15 minutes, from the stream."""
     base = run_dir(spark, "sliding_asr")
     agg = _asr_stream(_stream_attempts(spark, folder), "vend_id", "e_rel_cause", "1 hour", "15 minutes")
-    _run(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
+    run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
     return read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"]).select(
         "window_start", "vend_id", "seizures", "answered", "asr")
 
@@ -113,6 +109,6 @@ def streaming_vendor_minutes(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("attempts"), F.count_if(answered).alias("answered"),
         (F.coalesce(F.sum(F.when(answered, F.col("call_duration_cust").cast("double"))), F.lit(0.0))
          / 60.0).alias("minutes"))
-    _run(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
+    run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
     return read_upsert_log(spark, f"{base}/log", ["call_date", "vend_id"]).select(
         "call_date", "vend_id", "attempts", "answered", "minutes")

@@ -60,7 +60,9 @@ def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if any(ch in path for ch in "*?["):
-        reader = reader.option("basePath", path.rsplit("/", 1)[0])
+        parts = path.split("/")
+        fixed = next(i for i, part in enumerate(parts) if any(ch in part for ch in "*?["))
+        reader = reader.option("basePath", "/".join(parts[:fixed]) or "/")
     return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 

@@ -36,6 +36,14 @@ class Trigger:
         return writer.trigger(processingTime=f"{self.processing_seconds} seconds")
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a draining query to finish and release it from the session."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
