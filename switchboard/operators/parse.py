@@ -88,6 +88,23 @@ def parse_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT, line_col: str
     return tokenized.select(*lines.columns, *values, reason.alias(REJECT_REASON))
 
 
+def records_of(parsed: DataFrame, layout: Layout = DEFAULT_LAYOUT,
+               keys: tuple[str, ...] = ("topic_partition", "msg_offset"), carry: tuple[str, ...] = ()) -> DataFrame:
+    """The parsing rows of a :func:`parse_lines` result."""
+    return parsed.where(F.col(REJECT_REASON).isNull()).select(*keys, *carry, *kept_columns(layout))
+
+
+def rejects_of(parsed: DataFrame, keys: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
+    """The rejected rows of a :func:`parse_lines` result, with line and reason."""
+    return (parsed.where(F.col(REJECT_REASON).isNotNull())
+            .select(*keys, "line", F.col(REJECT_REASON).alias("reason")))
+
+
+def compact_parsed(parsed: DataFrame) -> DataFrame:
+    """Drop the raw text of lines that parsed; only rejects still need it."""
+    return parsed.withColumn("line", F.when(F.col(REJECT_REASON).isNotNull(), F.col("line")))
+
+
 def kept_columns(layout: Layout = DEFAULT_LAYOUT) -> list[str]:
     return [f.column for f in layout.kept()]
 
@@ -96,16 +113,13 @@ def parse_records(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                   keys: tuple[str, ...] = ("topic_partition", "msg_offset"),
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose line parses, with message keys, typed kept fields and ``carry`` columns."""
-    parsed = parse_lines(lines, layout)
-    return parsed.where(F.col(REJECT_REASON).isNull()).select(*keys, *carry, *kept_columns(layout))
+    return records_of(parse_lines(lines, layout), layout, keys, carry)
 
 
 def parse_rejects(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                   keys: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
     """Rows whose line does not parse, with the line unchanged and the reason."""
-    parsed = parse_lines(lines, layout)
-    return (parsed.where(F.col(REJECT_REASON).isNotNull())
-            .select(*keys, "line", F.col(REJECT_REASON).alias("reason")))
+    return rejects_of(parse_lines(lines, layout), keys)
 
 
 def select_input_fields(lines: DataFrame, fields: tuple[tuple[str, str], ...], keep: tuple[str, ...],

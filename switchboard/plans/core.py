@@ -23,7 +23,7 @@ from switchboard.operators.attempts import add_pairs, expand_attempts
 from switchboard.operators.calls import filter_call_status
 from switchboard.operators.geography import locate_calls
 from switchboard.operators.lookups import lookup
-from switchboard.operators.parse import parse_records
+from switchboard.operators.parse import parse_records, records_of
 from switchboard.sources.dimensions import Dimensions, load_dimensions
 from switchboard.sources.tables import read_lines
 
@@ -42,6 +42,13 @@ def kept_calls(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
     return filter_call_status(parse_records(lines, layout, keys=keys, carry=carry))
 
 
+def kept_calls_of(parsed: DataFrame, layout: Layout = DEFAULT_LAYOUT, keys: tuple[str, ...] = MESSAGE_KEYS,
+                  carry: tuple[str, ...] = ("msg_key", "msg_ts")) -> DataFrame:
+    """As :func:`kept_calls`, from lines already run through ``parse_lines``."""
+    carry = tuple(c for c in carry if c in parsed.columns)
+    return filter_call_status(records_of(parsed, layout, keys, carry))
+
+
 def add_delays_and_clock(calls: DataFrame, clock: str = EVENT_CLOCK, now=None) -> DataFrame:
     """Add ``i_pdd``, ``e_pdd`` and ``call_ts``.
 

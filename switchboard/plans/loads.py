@@ -14,8 +14,11 @@ from switchboard.functions.timing import utc_date
 from switchboard.operators.calls import destination
 from switchboard.operators.facts import STORED_COLUMNS, assign_ids, fact_storage_types as storage_types
 from switchboard.operators.facts import first_new_id
-from switchboard.operators.parse import parse_rejects
-from switchboard.plans.core import FACT_COLUMNS, MESSAGE_KEYS, attempt_rows, fact_projection, folder_attempts
+from pyspark import StorageLevel
+
+from switchboard.operators.parse import compact_parsed, parse_lines, rejects_of
+from switchboard.plans.core import FACT_COLUMNS, MESSAGE_KEYS, attempt_rows, attempts_from_calls, enrich_calls
+from switchboard.plans.core import fact_projection, folder_attempts, kept_calls_of
 from switchboard.session import dataset_dir, ensure_checkpoint_dir, run_dir
 from switchboard.sinks.fact_store import FactStore
 from switchboard.sinks.tables import archive_lines, read_archive, read_partitioned, write_partitions
@@ -30,12 +33,22 @@ ENRICHED_EXTRA = ("file_seq bigint, cdr_seq bigint, call_status string, i_tg_id
 
 
 def write_fact_batch(spark: SparkSession, folder: str, out: str) -> None:
-    """Run the line-to-fact job over a folder: facts to ``out/facts``, rejects to ``out/rejects``."""
+    """Run the line-to-fact job over a folder: facts to ``out/facts``, rejects to ``out/rejects``.
+
+    Lines are scanned and parsed once.  The parsed rows -- typed kept fields,
+    with raw text only on rejected lines -- are persisted (memory, spilling to
+    disk; recomputed from the source if an executor is lost) and feed both
+    outputs.
+    """
     dims = load_dimensions(spark, folder)
-    lines = read_lines(spark, folder)
-    fact_projection(attempt_rows(lines, dims)).write.mode("overwrite").parquet(f"{out}/facts")
-    parse_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    dims.release()
+    parsed = compact_parsed(parse_lines(read_lines(spark, folder))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        calls = kept_calls_of(parsed)
+        facts = attempts_from_calls(enrich_calls(calls, dims), dims)
+        fact_projection(facts).write.mode("overwrite").parquet(f"{out}/facts")
+        rejects_of(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
+    finally:
+        parsed.unpersist()
 
 
 def cdr_fact_batch(spark: SparkSession, folder: str) -> DataFrame:

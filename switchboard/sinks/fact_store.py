@@ -61,8 +61,7 @@ class FactStore:
     def load(self, facts: DataFrame, key: str, as_coded: bool = False) -> int:
         """Upsert one load of fact rows (with ``file_seq``, ``cdr_seq``, ``route``); returns rows."""
         entry = self._entry(key)
-        frozen = facts.checkpoint(eager=True)
-        count = frozen.count()
+        count = facts.count()
         if entry is None:
             first = self._next_first_id()
             self.spark.createDataFrame([(key, first, count)], LEDGER_SCHEMA).coalesce(1).write.mode(
@@ -71,7 +70,8 @@ class FactStore:
             first = entry["first_id"]
             if entry["row_count"] != count:
                 raise RuntimeError(f"load {key} was recorded with {entry['row_count']} rows, now has {count}")
-        stored = fact_storage_types(assign_ids(frozen, first), as_coded).select(*STORED_COLUMNS)
+        # assign_ids freezes the rows with a reliable checkpoint before numbering them.
+        stored = fact_storage_types(assign_ids(facts, first), as_coded).select(*STORED_COLUMNS)
         (stored.withColumn("load", F.lit(key)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(self._loads_path))
         return count

@@ -51,11 +51,25 @@ def snapshot_from_tables(geography: DataFrame, customer_dim: DataFrame, vendor_d
                       release_code=release, geo_lengths=key_lengths(geo_keys), rows=rows)
 
 
-def load_dimensions(spark: SparkSession, folder: str) -> Dimensions:
-    """Read the four dimension tables of a folder once and build the snapshot."""
+_SNAPSHOTS: dict[tuple[str, str], Dimensions] = {}
+
+
+def load_dimensions(spark: SparkSession, folder: str, refresh: bool = False) -> Dimensions:
+    """Read the four dimension tables of a folder once per session and build the snapshot.
+
+    Jobs of one session share the persisted snapshot; ``refresh`` reloads it
+    (for example when a long-running stream should pick up new dimension rows).
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if not refresh and key in _SNAPSHOTS:
+        return _SNAPSHOTS[key]
+    if key in _SNAPSHOTS:
+        _SNAPSHOTS.pop(key).release()
     tables = {name: read_table(spark, folder, name) for name in DIMENSION_TABLES}
-    return snapshot_from_tables(tables["geography_dim"], tables["customer_dim"],
+    dims = snapshot_from_tables(tables["geography_dim"], tables["customer_dim"],
                                 tables["vendor_dim"], tables["release_code_dim"])
+    _SNAPSHOTS[key] = dims
+    return dims
 
 
 def snapshot_rows(dims: Dimensions) -> DataFrame:

@@ -16,8 +16,13 @@ MESSAGE_COLUMNS = ("topic_partition", "msg_offset", "msg_key", "msg_ts", "line")
 
 
 def kafka_options(servers: str, topic: str, group: str | None = None,
-                  max_offsets_per_trigger: int | None = 1_000_000) -> dict[str, str]:
-    """Reader options: subscribe from the earliest offset; fail on lost data."""
+                  max_offsets_per_trigger: int | None = 1_000_000,
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Reader options: subscribe from the earliest offset; fail on lost data.
+
+    ``min_partitions`` splits large offset ranges so a micro-batch has at
+    least that many tasks even when the topic has few partitions.
+    """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -28,6 +33,8 @@ def kafka_options(servers: str, topic: str, group: str | None = None,
         opts["kafka.group.id"] = group
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
@@ -50,11 +57,14 @@ def read_topic(spark: SparkSession, servers: str, topic: str, group: str | None
     return decode_messages(raw)
 
 
-def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1,
+                       spread: bool = True) -> DataFrame:
     """Streaming messages from Parquet files already holding the decoded columns.
 
     ``path`` is a folder or a file glob; each file is picked up once, in
     order of modification time, at most ``max_files_per_trigger`` per batch.
+    A file is one task, so with ``spread`` each micro-batch's messages are
+    dealt across the default parallelism before the CPU-heavy parse.
     """
     reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -63,7 +73,8 @@ def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: in
         parts = path.split("/")
         fixed = next(i for i, part in enumerate(parts) if any(ch in part for ch in "*?["))
         reader = reader.option("basePath", "/".join(parts[:fixed]) or "/")
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    stream = reader.parquet(path).select(*MESSAGE_COLUMNS)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
 def table_as_topic(spark: SparkSession, folder: str, table: str = "cdr_lines",

@@ -53,14 +53,18 @@ def start_fact_stream(lines: DataFrame, dims: Dimensions, facts_path: str, rejec
                       checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Run the line-to-fact job on a message stream, exactly once per row.
 
-    Each micro-batch is frozen once (so facts and rejects see the same
-    messages), written to its own batch partition, and a write error fails
-    the batch and the query.
+    A micro-batch covers a fixed offset range, so facts and rejects read the
+    same messages; the batch is kept in memory for the second write and, if
+    an executor is lost, recomputed from that same range.  Each write goes to
+    the batch's own partition, and a write error fails the batch and the query.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        frozen = batch.checkpoint(eager=True)
-        _write_batch(fact_projection(attempt_rows(frozen, dims)), facts_path, batch_id)
-        _write_batch(parse_rejects(frozen), rejects_path, batch_id)
+        batch.persist()
+        try:
+            _write_batch(fact_projection(attempt_rows(batch, dims)), facts_path, batch_id)
+            _write_batch(parse_rejects(batch), rejects_path, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
