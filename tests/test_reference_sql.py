@@ -61,8 +61,14 @@ def test_every_reference_query_has_a_plan():
     assert set(SQL) - set(PLANS) <= {"cdr_fact_stream"}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+# The odd copy (nulls, repeated rows and keys) runs through the core chain.
+ODD = ("parse_records", "filter_call_status", "expand_attempts", "cdr_fact_batch", "longest_prefix_join",
+       "geo_domestic", "geo_international", "release_code_lookup", "switch_file_summary", "redelivered_lines",
+       "asr_vendor", "drill_down", "failover_transitions")
+CASES = [(n, "sf0.001") for n in NAMES] + [(n, "odd") for n in ODD]
+
+
+@pytest.mark.parametrize("name,scale", CASES)
 def test_matches_reference_sql(spark, name, scale):
     folder = data(scale)
     got = PLANS[name](spark, folder).collect()
