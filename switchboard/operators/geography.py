@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.numbers import npanxx
 from switchboard.operators.calls import DOMESTIC, INTERNATIONAL, destination
+from switchboard.operators.lookups import sized_broadcast
 from switchboard.operators.prefix import clean_prefix_keys, key_lengths, prefix_match
 
 
@@ -59,5 +60,5 @@ def geo_attributes(located: DataFrame, geography: DataFrame) -> DataFrame:
              .agg(F.first("dial_code").alias("dial_code"), F.first("lat").alias("lat"),
                   F.first("lon").alias("lon"))
              .withColumnRenamed("geo_id", "_geo_id"))
-    joined = located.join(F.broadcast(attrs), located["geo_id"] == attrs["_geo_id"], "left")
+    joined = located.join(sized_broadcast(attrs), located["geo_id"] == attrs["_geo_id"], "left")
     return joined.drop("_geo_id")

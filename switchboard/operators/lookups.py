@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from switchboard.operators.prefix import BROADCAST_ROW_LIMIT
 
 
+def sized_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count (measured if not given) is within ``limit``.
+
+    Above the limit the join is left to the planner, which shuffles both sides.
+    """
+    if rows is None:
+        rows = df.count()
+    return F.broadcast(df) if rows <= limit else df
+
+
 def reduce_map(dim: DataFrame, key: str, value: str) -> DataFrame:
     """``key, id``: one row per non-NULL key, the largest value with NULL read as 0."""
     return (dim.where(F.col(key).isNotNull())
@@ -25,9 +35,7 @@ def lookup(df: DataFrame, key: str | Column, dim_map: DataFrame, out: str,
     """Add ``out`` = the map's id for ``key``, ``default`` on a miss."""
     key_col = F.col(key) if isinstance(key, str) else key
     k, v = f"_{out}_key", f"_{out}_id"
-    side = dim_map.select(F.col("key").alias(k), F.col("id").alias(v))
-    if rows is None or rows <= BROADCAST_ROW_LIMIT:
-        side = F.broadcast(side)
+    side = sized_broadcast(dim_map.select(F.col("key").alias(k), F.col("id").alias(v)), rows)
     joined = df.join(side, key_col == F.col(k), "left")
     return joined.withColumn(out, F.coalesce(F.col(v), F.lit(default))).drop(k, v)
 
@@ -41,7 +49,7 @@ def date_key_map(date_dim: DataFrame) -> DataFrame:
 def date_lookup(df: DataFrame, local_day: str | Column, date_map: DataFrame, out: str = "date_id") -> DataFrame:
     """Add the calendar key of a local date column; 0 when NULL or missing."""
     day = F.col(local_day) if isinstance(local_day, str) else local_day
-    side = F.broadcast(date_map.select(F.col("year_val").alias("_y"), F.col("day_of_year").alias("_d"),
-                                       F.col("date_id").alias("_date_id")))
+    side = sized_broadcast(date_map.select(F.col("year_val").alias("_y"), F.col("day_of_year").alias("_d"),
+                                           F.col("date_id").alias("_date_id")))
     joined = df.join(side, (F.year(day) == F.col("_y")) & (F.dayofyear(day) == F.col("_d")), "left")
     return joined.withColumn(out, F.coalesce(F.col("_date_id"), F.lit(0))).drop("_y", "_d", "_date_id")

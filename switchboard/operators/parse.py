@@ -26,30 +26,34 @@ REJECT_REASON = "reject_reason"
 TOKENS = "_tokens"
 
 
-def _typed(token: Column, field: Field) -> tuple[Column, Column]:
-    """(value, valid) for one kept token; an empty token is always valid."""
-    empty = token == F.lit("")
+def sql_text(value: str) -> str:
+    """A Spark SQL raw string literal holding ``value`` exactly."""
+    if "'" in value:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"r'{value}'"
+
+
+def _typed_sql(token: str, field: Field) -> tuple[str, str]:
+    """(value, valid) SQL expressions for one kept token; an empty token is always valid."""
+    empty = f"{token} = ''"
     if field.type == STRING:
-        default = F.lit(field.default if field.default is not None else "")
-        return F.when(empty, default).otherwise(token), F.lit(True)
-    if field.type in (INT, LONG):
-        cast = token.try_cast(field.type)
-        valid = empty | (token.rlike(INTEGER_TEXT) & cast.isNotNull())
-        value = F.when(empty, F.lit(field.default).cast(field.type)).when(
-            token.rlike(INTEGER_TEXT), cast)
-        return value, valid
-    if field.type in (FLOAT, DOUBLE):
-        cast = token.try_cast(field.type)
-        valid = empty | (token.rlike(DECIMAL_TEXT) & cast.isNotNull())
-        value = F.when(empty, F.lit(field.default).cast(field.type)).when(
-            token.rlike(DECIMAL_TEXT), cast)
+        default = sql_text(field.default if field.default is not None else "")
+        return f"CASE WHEN {empty} THEN {default} ELSE {token} END", "true"
+    if field.type in (INT, LONG, FLOAT, DOUBLE):
+        pattern = sql_text(INTEGER_TEXT if field.type in (INT, LONG) else DECIMAL_TEXT)
+        default = "NULL" if field.default is None else repr(field.default)
+        cast = f"try_cast({token} AS {field.type})"
+        value = (f"CASE WHEN {empty} THEN CAST({default} AS {field.type}) "
+                 f"WHEN {token} RLIKE {pattern} THEN {cast} END")
+        valid = f"({empty} OR ({token} RLIKE {pattern} AND {cast} IS NOT NULL))"
         return value, valid
     if field.type == TIMESTAMP:
         # The '+' separates date and time; a trailing Z pins the text to UTC
         # whatever the session time zone is.
-        cast = F.concat(F.regexp_replace(token, r"\+", " "), F.lit("Z")).try_cast("timestamp")
-        valid = empty | (token.rlike(TIMESTAMP_TEXT) & cast.isNotNull())
-        value = F.when(token.rlike(TIMESTAMP_TEXT), cast)
+        pattern = sql_text(TIMESTAMP_TEXT)
+        cast = f"try_cast(concat(regexp_replace({token}, r'\\+', ' '), 'Z') AS TIMESTAMP)"
+        value = f"CASE WHEN {token} RLIKE {pattern} THEN {cast} END"
+        valid = f"({empty} OR ({token} RLIKE {pattern} AND {cast} IS NOT NULL))"
         return value, valid
     raise ValueError(f"unsupported field type {field.type}")
 
@@ -63,7 +67,9 @@ def parse_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT, line_col: str
     """Add one typed column per kept field and a ``reject_reason`` column.
 
     ``reject_reason`` is NULL for lines that parse.  Typed columns are named
-    after the fields in lower case.  All input columns pass through.
+    after the fields in lower case.  All input columns pass through.  The
+    projection is generated as SQL text, so the whole layout is planned in
+    one call however many fields it keeps.
     """
     kept = layout.kept()
     need = layout.min_fields()
@@ -73,19 +79,17 @@ def parse_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT, line_col: str
     # exactly once.
     tokenized = lines.select(
         *lines.columns, F.explode(F.array(split_tokens(F.col(line_col), layout.delimiter))).alias(TOKENS))
-    tokens = F.col(TOKENS)
-    n_fields = F.size(tokens)
+    enough = f"size({TOKENS}) >= {need}"
     values, checks = [], []
     for field in kept:
-        token = F.get(tokens, field.position)
-        value, valid = _typed(token, field)
-        values.append(F.when(n_fields >= need, value).alias(field.column))
-        checks.append(F.when(~valid, F.lit(f"bad {field.name} at field {field.position}")))
-    reason = F.when(F.col(line_col).isNull() | (n_fields < need),
-                    F.concat(F.lit("too few fields: "), F.coalesce(n_fields, F.lit(0)).cast("string"),
-                             F.lit(f" < {need}")))
-    reason = F.coalesce(reason, *checks) if checks else reason
-    return tokenized.select(*lines.columns, *values, reason.alias(REJECT_REASON))
+        value, valid = _typed_sql(f"get({TOKENS}, {field.position})", field)
+        values.append(f"CASE WHEN {enough} THEN {value} END AS {field.column}")
+        if valid != "true":
+            checks.append(f"CASE WHEN NOT {valid} THEN 'bad {field.name} at field {field.position}' END")
+    short = (f"CASE WHEN `{line_col}` IS NULL OR NOT {enough} THEN "
+             f"concat('too few fields: ', CAST(coalesce(size({TOKENS}), 0) AS STRING), ' < {need}') END")
+    reason = f"coalesce({', '.join([short, *checks])}) AS {REJECT_REASON}"
+    return tokenized.selectExpr(*[f"`{c}`" for c in lines.columns], *values, reason)
 
 
 def records_of(parsed: DataFrame, layout: Layout = DEFAULT_LAYOUT,

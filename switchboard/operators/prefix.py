@@ -10,6 +10,8 @@ shuffle of the probe side at all.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,6 @@ def key_lengths(clean_keys: DataFrame) -> list[int]:
     return sorted((r[0] for r in clean_keys.select("key_len").distinct().collect()), reverse=True)
 
 
-def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
-    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROW_LIMIT else df
-
-
 def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths: list[int] | None = None,
                  on: tuple[str, ...] = (), key_out: str | None = "matched_key", value_out: str = "mapped_id",
                  default: int | None = 0, min_probe_len: int = 2, key_rows: int | None = None) -> DataFrame:
@@ -47,34 +45,46 @@ def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths
     that must also be equal between row and key (e.g. the destination branch).
     A NULL probe, or one shorter than ``min_probe_len``, matches nothing.
     ``key_rows`` is the key table's row count, used to decide on broadcast.
+
+    All per-length joins are stated in one SQL statement over temporary
+    views, so the plan is analysed once rather than once per join.
     """
+    spark = df.sparkSession
     if lengths is None:
         lengths = key_lengths(clean_keys)
     if key_rows is None:
         key_rows = clean_keys.count()
-    probe_col = "_probe"
-    out = df.withColumn(probe_col, F.when(F.length(probe) >= min_probe_len, probe))
-    key_cols, value_cols = [], []
-    for n in sorted(set(lengths), reverse=True):
-        kc, vc = f"_key{n}", f"_val{n}"
-        side = (clean_keys.where(F.col("key_len") == n)
-                .select(*[F.col(c).alias(f"_{c}{n}") for c in on],
-                        F.col("key").alias(kc), F.col("value").alias(vc)))
-        cond = F.substring(F.col(probe_col), 1, n) == F.col(kc)
-        for c in on:
-            cond = cond & (F.col(c) == F.col(f"_{c}{n}"))
-        out = out.join(_maybe_broadcast(side, key_rows), cond, "left").drop(*[f"_{c}{n}" for c in on])
-        key_cols.append(F.col(kc))
-        value_cols.append(F.col(vc))
-    matched_key = F.coalesce(*key_cols) if key_cols else F.lit(None).cast("string")
-    value = F.coalesce(*value_cols) if value_cols else F.lit(None).cast("int")
-    if default is not None:
-        value = F.coalesce(value, F.lit(default))
-    new_cols = {value_out: value}
+    lengths = sorted(set(lengths), reverse=True)
+    tag = uuid.uuid4().hex[:10]
+    rows_view, keys_view = f"_prefix_rows_{tag}", f"_prefix_keys_{tag}"
+    # Global temporary views: the rows may belong to another session of the
+    # application (a streaming micro-batch) than the persisted key table.
+    df.withColumn("_probe", F.when(F.length(probe) >= min_probe_len, probe)).createOrReplaceGlobalTempView(rows_view)
+    clean_keys.createOrReplaceGlobalTempView(keys_view)
+    db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    hint = "BROADCAST" if key_rows <= BROADCAST_ROW_LIMIT else "SHUFFLE_HASH"
+    sides, joins = [], []
+    for n in lengths:
+        cols = ", ".join([f"`{c}` AS `_{c}{n}`" for c in on] + [f"key AS _key{n}", f"value AS _val{n}"])
+        sides.append(f"_k{n} AS (SELECT {cols} FROM {db}.{keys_view} WHERE key_len = {n})")
+        cond = " AND ".join([f"substring(r._probe, 1, {n}) = _k{n}._key{n}"]
+                            + [f"r.`{c}` = _k{n}.`_{c}{n}`" for c in on])
+        joins.append(f"LEFT JOIN _k{n} ON {cond}")
+    keys = ", ".join(f"_key{n}" for n in lengths) or "CAST(NULL AS STRING)"
+    values = ", ".join(f"_val{n}" for n in lengths) or "CAST(NULL AS INT)"
+    value = f"coalesce({values}, {default})" if default is not None else f"coalesce({values})"
+    outputs = [f"{value} AS `{value_out}`"]
     if key_out:
-        new_cols = {key_out: matched_key, **new_cols}
-    return out.withColumns(new_cols).drop(probe_col, *[f"_key{n}" for n in lengths],
-                                          *[f"_val{n}" for n in lengths])
+        outputs.insert(0, f"coalesce({keys}) AS `{key_out}`")
+    hints = ", ".join(f"{hint}(_k{n})" for n in lengths)
+    select_cols = ", ".join(f"r.`{c}`" for c in df.columns)
+    query = (f"WITH {', '.join(sides)} " if sides else "") + (
+        f"SELECT /*+ {hints} */ {select_cols}, {', '.join(outputs)} FROM {db}.{rows_view} r {' '.join(joins)}"
+        if sides else f"SELECT {select_cols}, {', '.join(outputs)} FROM {db}.{rows_view} r")
+    out = spark.sql(query)
+    spark.catalog.dropGlobalTempView(rows_view)
+    spark.catalog.dropGlobalTempView(keys_view)
+    return out
 
 
 def longest_prefix_join(df: DataFrame, probe: str | Column, dim: DataFrame, prefix: str, value: str,

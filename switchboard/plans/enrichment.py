@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from switchboard.functions.numbers import npanxx
 from switchboard.functions.timing import local_date
 from switchboard.operators.attempts import add_pairs, expand_attempts
-from switchboard.operators.calls import DOMESTIC, destination, merge_destinations as union_branches
+from switchboard.operators.calls import destination, merge_destinations as union_branches
 from switchboard.operators.calls import split_by_destination as branches
 from switchboard.operators.geography import domestic_rows, geo_attributes as attach_attributes
 from switchboard.operators.geography import international_rows, locate_calls
 from switchboard.operators.lookups import date_key_map, date_lookup as attach_date_key, lookup, reduce_map
+from switchboard.operators.lookups import sized_broadcast
 from switchboard.operators.prefix import clean_prefix_keys, key_lengths, prefix_match
-from switchboard.plans.core import MESSAGE_KEYS, add_delays_and_clock, attempts_from_calls, enrich_calls
-from switchboard.plans.core import folder_calls
+from switchboard.plans.core import MESSAGE_KEYS, add_delays_and_clock, folder_calls
 from switchboard.sources.dimensions import load_dimensions, snapshot_rows
 from switchboard.sources.tables import read_table
 
@@ -164,7 +164,7 @@ def unmapped_customer_trunks(spark: SparkSession, folder: str) -> DataFrame:
     """Ingress trunk groups with no customer row, with their traffic."""
     known = read_table(spark, folder, "customer_dim").where(F.col("customer_trunk_id").isNotNull()).select(
         F.col("customer_trunk_id").alias("i_tg_id")).distinct()
-    missing = folder_calls(spark, folder).join(F.broadcast(known), "i_tg_id", "left_anti")
+    missing = folder_calls(spark, folder).join(sized_broadcast(known), "i_tg_id", "left_anti")
     return missing.groupBy("i_tg_id").agg(F.count("*").alias("calls"), F.min("i_iam_t").alias("first_seen"),
                                           F.max("i_iam_t").alias("last_seen"))
 
@@ -173,7 +173,7 @@ def unmapped_vendor_trunks(spark: SparkSession, folder: str) -> DataFrame:
     """Egress trunk groups used by attempts that have no vendor row."""
     known = read_table(spark, folder, "vendor_dim").where(F.col("vendor_trunk_id").isNotNull()).select(
         F.col("vendor_trunk_id").alias("e_tg_id")).distinct()
-    missing = _raw_attempts(spark, folder).join(F.broadcast(known), "e_tg_id", "left_anti")
+    missing = _raw_attempts(spark, folder).join(sized_broadcast(known), "e_tg_id", "left_anti")
     return missing.groupBy("e_tg_id").agg(F.count("*").alias("attempts"),
                                           F.count_if("early_event").alias("early_attempts"))
 
@@ -186,7 +186,7 @@ def unknown_release_causes(spark: SparkSession, folder: str) -> DataFrame:
     sides = (rows.where(~F.col("early_event")).select(F.lit("ingress").alias("side"),
                                                       F.col("i_rel_cause").alias("cause"))
              .unionByName(rows.select(F.lit("egress").alias("side"), F.col("e_rel_cause").alias("cause"))))
-    return (sides.join(F.broadcast(known), "cause", "left_anti")
+    return (sides.join(sized_broadcast(known), "cause", "left_anti")
             .groupBy("side", "cause").agg(F.count("*").alias("row_count")))
 
 
@@ -196,7 +196,7 @@ def missing_date_keys(spark: SparkSession, folder: str, tz: str = LOCAL_TZ) -> D
     dated = calls.withColumn("local_date", local_date("call_ts", tz)).withColumns({
         "year_val": F.year("local_date"), "day_of_year": F.dayofyear("local_date")})
     days = date_key_map(read_table(spark, folder, "date_dim")).select("year_val", "day_of_year")
-    return (dated.join(F.broadcast(days), ["year_val", "day_of_year"], "left_anti")
+    return (dated.join(sized_broadcast(days), ["year_val", "day_of_year"], "left_anti")
             .groupBy("local_date").agg(F.count("*").alias("calls")))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.timing import local_date, time_bucket, utc_date, utc_hour
 from switchboard.operators.lookups import date_key_map, date_lookup, lookup, reduce_map
-from switchboard.operators.metrics import SUBSCRIBER_CAUSES, peak_concurrency, ratio, windowed_asr
+from switchboard.operators.metrics import peak_concurrency, ratio, windowed_asr
+from switchboard.operators.ordinals import with_total
 from switchboard.operators.parse import REJECT_REASON, parse_lines
 from switchboard.operators.attempts import add_pairs
 from switchboard.plans.core import final_rows, folder_attempts, folder_calls, add_delays_and_clock
@@ -255,12 +256,10 @@ def fact_id_audit(spark: SparkSession, folder: str) -> DataFrame:
                     F.max("id").alias("max_id"), F.count_distinct("id").alias("distinct_ids"))
     distinct = ids.where(F.col("id").isNotNull()).distinct()
     low = distinct.agg(F.min("id").alias("_low"))
-    above_low = distinct.withColumn("_one", F.lit(1)).join(
-        F.broadcast(low.withColumn("_one", F.lit(1))), "_one").where(F.col("id") > F.col("_low"))
+    above_low = with_total(distinct, low, "_low").where(F.col("id") > F.col("_low"))
     starts = above_low.select((F.col("id") - 1).alias("id")).join(distinct, "id", "left_anti")
     gaps = starts.agg(F.count("*").alias("gaps"))
-    return (stats.withColumn("_one", F.lit(1)).join(gaps.withColumn("_one", F.lit(1)), "_one")
-            .select("row_count", "min_id", "max_id", "distinct_ids", "gaps"))
+    return with_total(stats, gaps, "gaps").select("row_count", "min_id", "max_id", "distinct_ids", "gaps")
 
 
 def _vendor_counts(rows: DataFrame, answered, prefix: str) -> DataFrame:
@@ -295,8 +294,7 @@ def asr_anomaly_flags(spark: SparkSession, folder: str, z_limit: float = 3.0, mi
     per_vendor = history.groupBy(F.col("vend_id").cast("int").alias("vend_id")).agg(
         ratio(F.count_if(F.col("connect") == 1), F.count("*")).alias("_vendor_p"))
     fleet = history.agg(ratio(F.count_if(F.col("connect") == 1), F.count("*")).alias("_fleet_p"))
-    scored = (windows.join(per_vendor, "vend_id", "left").withColumn("_one", F.lit(1))
-              .join(F.broadcast(fleet.withColumn("_one", F.lit(1))), "_one"))
+    scored = with_total(windows.join(per_vendor, "vend_id", "left"), fleet, "_fleet_p")
     p = F.coalesce(F.col("_vendor_p"), F.col("_fleet_p"))
     spread = F.sqrt(F.col("seizures") * p * (F.lit(1.0) - p))
     z = F.try_divide(F.col("answered") - F.col("seizures") * p, spread)
