@@ -82,8 +82,11 @@ def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths
         f"SELECT /*+ {hints} */ {select_cols}, {', '.join(outputs)} FROM {db}.{rows_view} r {' '.join(joins)}"
         if sides else f"SELECT {select_cols}, {', '.join(outputs)} FROM {db}.{rows_view} r")
     out = spark.sql(query)
-    spark.catalog.dropGlobalTempView(rows_view)
-    spark.catalog.dropGlobalTempView(keys_view)
+    # DROP VIEW, not catalog.dropGlobalTempView: the latter also uncaches every
+    # cached plan under the view, which would evict a persisted key table or
+    # probe side that later queries of the session still read.
+    spark.sql(f"DROP VIEW IF EXISTS {db}.{rows_view}")
+    spark.sql(f"DROP VIEW IF EXISTS {db}.{keys_view}")
     return out
 
 

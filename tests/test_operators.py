@@ -205,3 +205,13 @@ def test_prefix_match_probe_rules(spark):
            for r in prefix_match(probes, F.col("p"), keys).collect()}
     assert got == {"7": (None, 0), "75": ("7", 1), "44": ("44", 2), "441": ("44", 2), None: (None, 0),
                    "4 1": ("4 ", 6), "x": (None, 0)}
+
+
+def test_prefix_match_keeps_persisted_inputs_cached(spark):
+    keys = clean_prefix_keys(spark.createDataFrame([("7", 1), ("44", 2)], "k string, v int"), "k", "v").persist()
+    probes = spark.createDataFrame([("75",), ("441",)], "p string").persist()
+    keys.count(), probes.count()
+    first = prefix_match(probes, F.col("p"), keys).collect()
+    assert keys.storageLevel.useMemory and probes.storageLevel.useMemory
+    assert prefix_match(probes, F.col("p"), keys).collect() == first
+    keys.unpersist(), probes.unpersist()
