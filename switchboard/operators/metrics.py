@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchboard.functions.timing import MICROS_PER_HOUR
+from switchboard.functions.timing import MICROS_PER_HOUR, utc_hour
+from switchboard.operators.ordinals import with_total
 
 # Q.850 causes that are the called party's doing: unallocated number, user busy,
 # no user responding, no answer, call rejected, invalid number format.
@@ -76,3 +77,31 @@ def peak_concurrency(intervals: DataFrame, party: str, start: str = "_start_us",
     best = candidates.groupBy(party).agg(F.max(F.struct("_value", "_neg_t")).alias("_peak"))
     return best.select(party, F.col("_peak._value").cast("bigint").alias("peak_calls"),
                        F.timestamp_micros(-F.col("_peak._neg_t")).alias("peak_at"))
+
+
+def hourly_asr_baseline(history: DataFrame, party: str, answered: Column, ts: str = "call_ts",
+                        prior_weight: float = 50.0) -> DataFrame:
+    """A party's normal ASR for each UTC hour of day: ``party, hour, baseline_asr``.
+
+    Learned from past rows, with shrinkage so sparse cells do not swing: a
+    party's all-day ratio is pulled toward the fleet's, and each hour's ratio
+    toward the party's, both by ``prior_weight`` pseudo-seizures.  Every
+    party seen in ``history`` gets all 24 hours (an hour it never used falls
+    back to its all-day ratio).  The output is parties x 24 rows.
+    """
+    cells = (history.where(F.col(ts).isNotNull())
+             .groupBy(party, utc_hour(ts).alias("hour"))
+             .agg(F.count("*").alias("_s"), F.count_if(answered).alias("_a")))
+    per_party = cells.groupBy(party).agg(F.sum("_s").alias("_ps"), F.sum("_a").alias("_pa"))
+    fleet = per_party.agg(ratio(F.sum("_pa"), F.sum("_ps")).alias("_fleet"))
+    k = F.lit(float(prior_weight))
+    party_p = with_total(per_party, fleet, "_fleet").select(
+        party, ((F.col("_pa") + k * F.col("_fleet")) / (F.col("_ps") + k)).alias("_party_p"))
+    all_hours = party_p.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    # Null-safe on the party, so a NULL party is one group like any other.
+    cell_side = cells.withColumnsRenamed({party: "_cp", "hour": "_ch"})
+    joined = all_hours.join(cell_side, F.col(party).eqNullSafe(F.col("_cp")) & (F.col("hour") == F.col("_ch")),
+                            "left")
+    smoothed = ((F.coalesce(F.col("_a"), F.lit(0)) + k * F.col("_party_p"))
+                / (F.coalesce(F.col("_s"), F.lit(0)) + k))
+    return joined.select(party, "hour", smoothed.alias("baseline_asr"))

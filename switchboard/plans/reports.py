@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.timing import local_date, time_bucket, utc_date, utc_hour
 from switchboard.operators.lookups import date_key_map, date_lookup, lookup, reduce_map
-from switchboard.operators.metrics import peak_concurrency, ratio, windowed_asr
+from switchboard.operators.metrics import hourly_asr_baseline, peak_concurrency, ratio, windowed_asr
 from switchboard.operators.ordinals import with_total
 from switchboard.operators.parse import REJECT_REASON, parse_lines
 from switchboard.operators.attempts import add_pairs
@@ -280,25 +280,27 @@ def vendor_asr_shift(spark: SparkSession, folder: str) -> DataFrame:
         "vend_id", "new_attempts", "new_answered", "old_attempts", "old_answered", "new_asr", "old_asr", "delta")
 
 
-def asr_anomaly_flags(spark: SparkSession, folder: str, z_limit: float = 3.0, min_seizures: int = 20) -> DataFrame:
-    """Vendor windows whose ASR departs from the vendor's historical ratio.
+def asr_anomaly_flags(spark: SparkSession, folder: str, z_limit: float = 3.0, min_seizures: int = 20,
+                      prior_weight: float = 50.0) -> DataFrame:
+    """Vendor windows whose ASR departs from the vendor's learned normal pattern.
 
-    The normal pattern is learned from the stored facts: each vendor's
-    historical ASR (the fleet-wide ratio for vendors without history).  A
-    window is flagged when its answered count is more than ``z_limit``
-    binomial standard deviations from the expected count and it has at
-    least ``min_seizures`` seizures.
+    The pattern is learned from the stored facts: each vendor's ASR for the
+    window's UTC hour of day, shrunk toward its all-day ratio and that toward
+    the fleet's (:func:`hourly_asr_baseline`); a vendor without history gets
+    the fleet ratio.  A window is flagged when its answered count is at least
+    ``z_limit`` binomial standard deviations from the expected count and it
+    has at least ``min_seizures`` seizures.
     """
     windows = windowed_asr(folder_attempts(spark, folder), "vend_id", "e_rel_cause")
-    history = read_table(spark, folder, "cdr_fact")
-    per_vendor = history.groupBy(F.col("vend_id").cast("int").alias("vend_id")).agg(
-        ratio(F.count_if(F.col("connect") == 1), F.count("*")).alias("_vendor_p"))
+    history = read_table(spark, folder, "cdr_fact").withColumn("vend_id", F.col("vend_id").cast("int"))
+    baseline = hourly_asr_baseline(history, "vend_id", F.col("connect") == 1, prior_weight=prior_weight)
     fleet = history.agg(ratio(F.count_if(F.col("connect") == 1), F.count("*")).alias("_fleet_p"))
-    scored = with_total(windows.join(per_vendor, "vend_id", "left"), fleet, "_fleet_p")
-    p = F.coalesce(F.col("_vendor_p"), F.col("_fleet_p"))
+    hours = windows.withColumn("hour", utc_hour("window_start"))
+    scored = with_total(hours.join(baseline, ["vend_id", "hour"], "left"), fleet, "_fleet_p")
+    p = F.coalesce(F.col("baseline_asr"), F.col("_fleet_p"))
     spread = F.sqrt(F.col("seizures") * p * (F.lit(1.0) - p))
     z = F.try_divide(F.col("answered") - F.col("seizures") * p, spread)
     return scored.select(
         "window_start", "window_end", "vend_id", "seizures", "answered", "asr",
         p.alias("baseline_asr"), z.alias("z_score"),
-        ((F.abs(z) >= z_limit) & (F.col("seizures") >= min_seizures)).alias("flagged"))
+        F.coalesce((F.abs(z) >= z_limit) & (F.col("seizures") >= min_seizures), F.lit(False)).alias("flagged"))

@@ -215,3 +215,25 @@ def test_prefix_match_keeps_persisted_inputs_cached(spark):
     assert keys.storageLevel.useMemory and probes.storageLevel.useMemory
     assert prefix_match(probes, F.col("p"), keys).collect() == first
     keys.unpersist(), probes.unpersist()
+
+
+def test_hourly_asr_baseline_matches_brute_force(spark):
+    from switchboard.operators.metrics import hourly_asr_baseline
+    base = dt.datetime(2024, 3, 1)
+    rows = ([(1, base + dt.timedelta(hours=3, minutes=i % 60), 1 if i < 90 else 0) for i in range(100)]
+            + [(2, base + dt.timedelta(hours=3, seconds=i), 0) for i in range(10)]
+            + [(2, base + dt.timedelta(days=1, hours=23), 1), (2, None, 1), (None, base, 1)])
+    history = spark.createDataFrame(rows, "vend_id int, call_ts timestamp, connect int")
+    k = 50.0
+    timed = [r for r in rows if r[1] is not None]
+    fleet = sum(r[2] for r in timed) / len(timed)
+    want = {}
+    for v in {r[0] for r in timed}:
+        mine = [r for r in timed if r[0] == v]
+        party_p = (sum(r[2] for r in mine) + k * fleet) / (len(mine) + k)
+        for h in range(24):
+            cell = [r for r in mine if r[1].hour == h]
+            want[(v, h)] = (sum(r[2] for r in cell) + k * party_p) / (len(cell) + k)
+    got = {(r[0], r[1]): r[2] for r in hourly_asr_baseline(history, "vend_id", F.col("connect") == 1).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[key] - want[key]) < 1e-12 for key in want)
