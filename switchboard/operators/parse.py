@@ -24,6 +24,7 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\+[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 
 REJECT_REASON = "reject_reason"
 TOKENS = "_tokens"
+TYPED = "_typed"
 
 
 def sql_text(value: str) -> str:
@@ -33,31 +34,33 @@ def sql_text(value: str) -> str:
     return f"r'{value}'"
 
 
-def _typed_sql(token: str, field: Field) -> tuple[str, str]:
-    """(value, valid) SQL expressions for one kept token; an empty token is always valid."""
-    empty = f"{token} = ''"
+def _typed_sql(token: str, field: Field) -> str | None:
+    """SQL typing a non-empty kept token: NULL when it is not a valid value; None for strings."""
     if field.type == STRING:
-        default = sql_text(field.default if field.default is not None else "")
-        return f"CASE WHEN {empty} THEN {default} ELSE {token} END", "true"
+        return None
     if field.type in (INT, LONG, FLOAT, DOUBLE):
         pattern = sql_text(INTEGER_TEXT if field.type in (INT, LONG) else DECIMAL_TEXT)
-        default = "NULL" if field.default is None else repr(field.default)
-        cast = f"try_cast({token} AS {field.type})"
-        value = (f"CASE WHEN {empty} THEN CAST({default} AS {field.type}) "
-                 f"WHEN {token} RLIKE {pattern} THEN {cast} END")
-        valid = f"({empty} OR ({token} RLIKE {pattern} AND {cast} IS NOT NULL))"
-        return value, valid
+        return f"CASE WHEN {token} RLIKE {pattern} THEN try_cast({token} AS {field.type}) END"
     if field.type == TIMESTAMP:
         # The '+' separates date and time; a trailing Z pins the text to UTC
         # whatever the session time zone is.
         pattern = sql_text(TIMESTAMP_TEXT)
-        cast = f"try_cast(concat(regexp_replace({token}, r'\\+', ' '), 'Z') AS TIMESTAMP)"
-        value = f"CASE WHEN {token} RLIKE {pattern} THEN {cast} END"
-        valid = f"({empty} OR ({token} RLIKE {pattern} AND {cast} IS NOT NULL))"
-        return value, valid
+        return (f"CASE WHEN {token} RLIKE {pattern} THEN "
+                f"try_cast(concat(regexp_replace({token}, r'\\+', ' '), 'Z') AS TIMESTAMP) END")
     raise ValueError(f"unsupported field type {field.type}")
 
 
+def _value_sql(token: str, typed: str | None, field: Field) -> str:
+    """The column value: the field's default for an empty token, else the typed token."""
+    if field.type == STRING:
+        default = sql_text(field.default if field.default is not None else "")
+        return f"CASE WHEN {token} = '' THEN {default} ELSE {token} END"
+    if field.type == TIMESTAMP:
+        return typed
+    default = "NULL" if field.default is None else repr(field.default)
+    return f"CASE WHEN {token} = '' THEN CAST({default} AS {field.type}) ELSE {typed} END"
+
+
 def split_tokens(line: Column, delimiter: str = ";") -> Column:
     """All fields of a line, empty ones included (no quoting, no trimming)."""
     return F.split(line, re.escape(delimiter), -1)
@@ -73,19 +76,32 @@ def parse_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT, line_col: str
     """
     kept = layout.kept()
     need = layout.min_fields()
-    # The one-element explode is an optimizer barrier: filters on the reject
-    # reason or on typed fields stay above it instead of being pushed into
-    # the scan with split() inlined once per reference.  Each line is split
-    # exactly once.
+    # Each one-element explode is an optimizer barrier.  The first keeps
+    # filters on the reject reason or typed fields from being pushed into
+    # the scan with split() inlined once per reference, so each line is
+    # split exactly once.  The second types every kept token once: value
+    # and validity both read the typed result instead of re-running the
+    # pattern match and cast.
     tokenized = lines.select(
         *lines.columns, F.explode(F.array(split_tokens(F.col(line_col), layout.delimiter))).alias(TOKENS))
+    typed_parts = []
+    for i, field in enumerate(kept):
+        typed = _typed_sql(f"get({TOKENS}, {field.position})", field)
+        if typed is not None:
+            typed_parts.append(f"'t{i}', {typed}")
+    passed = [f"`{c}`" for c in lines.columns] + [TOKENS]
+    if typed_parts:
+        tokenized = tokenized.selectExpr(
+            *passed, f"explode(array(named_struct({', '.join(typed_parts)}))) AS {TYPED}")
     enough = f"size({TOKENS}) >= {need}"
     values, checks = [], []
-    for field in kept:
-        value, valid = _typed_sql(f"get({TOKENS}, {field.position})", field)
-        values.append(f"CASE WHEN {enough} THEN {value} END AS {field.column}")
-        if valid != "true":
-            checks.append(f"CASE WHEN NOT {valid} THEN 'bad {field.name} at field {field.position}' END")
+    for i, field in enumerate(kept):
+        token = f"get({TOKENS}, {field.position})"
+        typed = None if field.type == STRING else f"{TYPED}.t{i}"
+        values.append(f"CASE WHEN {enough} THEN {_value_sql(token, typed, field)} END AS {field.column}")
+        if typed is not None:
+            checks.append(f"CASE WHEN NOT ({token} = '' OR {typed} IS NOT NULL) "
+                          f"THEN 'bad {field.name} at field {field.position}' END")
     short = (f"CASE WHEN `{line_col}` IS NULL OR NOT {enough} THEN "
              f"concat('too few fields: ', CAST(coalesce(size({TOKENS}), 0) AS STRING), ' < {need}') END")
     reason = f"coalesce({', '.join([short, *checks])}) AS {REJECT_REASON}"
