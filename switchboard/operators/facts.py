@@ -50,11 +50,23 @@ def first_new_id(existing_ids: DataFrame, id_col: str = "id") -> DataFrame:
         F.coalesce(F.col("_low"), F.lit(MAX_ID).cast("bigint")).alias("first_id"))
 
 
-def assign_ids(rows: DataFrame, first_id: DataFrame | int, order: tuple[str, ...] = ID_ORDER,
-               out: str = "id") -> DataFrame:
-    """Dense descending ids: the first row in ``order`` (NULLs first) gets ``first_id``."""
-    ranked = with_ordinal(rows, [F.col(c).asc_nulls_first() for c in order], "_ordinal")
+def rank_for_ids(rows: DataFrame, order: tuple[str, ...] = ID_ORDER) -> DataFrame:
+    """``rows`` frozen by a reliable checkpoint with ``_ordinal`` 1..N in ``order`` (NULLs first).
+
+    Counting the result reads the checkpoint, not the rows' lineage.
+    """
+    return with_ordinal(rows, [F.col(c).asc_nulls_first() for c in order], "_ordinal")
+
+
+def ids_from_ordinal(ranked: DataFrame, first_id: DataFrame | int, out: str = "id") -> DataFrame:
+    """Dense descending ids from :func:`rank_for_ids` output: ordinal 1 gets ``first_id``."""
     if isinstance(first_id, int):
         return ranked.withColumn(out, F.lit(first_id).cast("bigint") - (F.col("_ordinal") - 1)).drop("_ordinal")
     placed = with_total(ranked, first_id.select("first_id"), "_first")
     return placed.withColumn(out, F.col("_first") - (F.col("_ordinal") - 1)).drop("_ordinal", "_first")
+
+
+def assign_ids(rows: DataFrame, first_id: DataFrame | int, order: tuple[str, ...] = ID_ORDER,
+               out: str = "id") -> DataFrame:
+    """Dense descending ids: the first row in ``order`` (NULLs first) gets ``first_id``."""
+    return ids_from_ordinal(rank_for_ids(rows, order), first_id, out)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from switchboard.operators.facts import MAX_ID, STORED_COLUMNS, assign_ids, fact_storage_types
+from switchboard.operators.facts import MAX_ID, STORED_COLUMNS, fact_storage_types, ids_from_ordinal, rank_for_ids
 
 LEDGER_SCHEMA = "load_key string, first_id bigint, row_count bigint"
 STORED_SCHEMA = ("id bigint, call_ts timestamp, geo_id int, cust_id smallint, vend_id smallint, "
@@ -61,7 +61,10 @@ class FactStore:
     def load(self, facts: DataFrame, key: str, as_coded: bool = False) -> int:
         """Upsert one load of fact rows (with ``file_seq``, ``cdr_seq``, ``route``); returns rows."""
         entry = self._entry(key)
-        count = facts.count()
+        # The rows are frozen and numbered once; the count reads that
+        # checkpoint instead of computing the facts a second time.
+        ranked = rank_for_ids(facts)
+        count = ranked.count()
         if entry is None:
             first = self._next_first_id()
             self.spark.createDataFrame([(key, first, count)], LEDGER_SCHEMA).coalesce(1).write.mode(
@@ -70,8 +73,7 @@ class FactStore:
             first = entry["first_id"]
             if entry["row_count"] != count:
                 raise RuntimeError(f"load {key} was recorded with {entry['row_count']} rows, now has {count}")
-        # assign_ids freezes the rows with a reliable checkpoint before numbering them.
-        stored = fact_storage_types(assign_ids(facts, first), as_coded).select(*STORED_COLUMNS)
+        stored = fact_storage_types(ids_from_ordinal(ranked, first), as_coded).select(*STORED_COLUMNS)
         (stored.withColumn("load", F.lit(key)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(self._loads_path))
         return count
