@@ -39,18 +39,20 @@ def asr_ratios() -> dict[str, Column]:
     }
 
 
-def windowed_asr(rows: DataFrame, party: str, cause: str, width: str = "15 minutes",
+def windowed_asr(rows: DataFrame, party: str | list[str], cause: str, width: str = "15 minutes",
                  slide: str | None = None, ts: str = "call_ts", excluded=SUBSCRIBER_CAUSES) -> DataFrame:
-    """``window_start, window_end, party, seizures, answered, excluded, asr, adjusted_asr``.
+    """``window_start, window_end, party..., seizures, answered, excluded, asr, adjusted_asr``.
 
-    Windows are epoch-aligned, so 15-minute windows fall on UTC quarter hours.
-    Rows with NULL time are in no window.  Works on batch and streaming input.
+    ``party`` is one grouping column or several.  Windows are epoch-aligned,
+    so 15-minute windows fall on UTC quarter hours.  Rows with NULL time are
+    in no window.  Works on batch and streaming input.
     """
+    parties = [party] if isinstance(party, str) else list(party)
     window = F.window(ts, width, slide) if slide else F.window(ts, width)
-    grouped = rows.where(F.col(ts).isNotNull()).groupBy(window.alias("_w"), party).agg(
+    grouped = rows.where(F.col(ts).isNotNull()).groupBy(window.alias("_w"), *parties).agg(
         *asr_counts(cause, excluded))
     return grouped.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                          party, "seizures", "answered", "excluded").withColumns(asr_ratios())
+                          *parties, "seizures", "answered", "excluded").withColumns(asr_ratios())
 
 
 def peak_concurrency(intervals: DataFrame, party: str, start: str = "_start_us", end: str = "_end_us",

@@ -59,7 +59,7 @@ def _stream_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return attempt_rows(table_as_topic(spark, folder), dims)
 
 
-def _asr_stream(rows: DataFrame, party: str, cause: str, width: str = "15 minutes", slide: str | None = None,
+def _asr_stream(rows: DataFrame, party: str | list[str], cause: str, width: str = "15 minutes", slide: str | None = None,
                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
     return windowed_asr(rows.withWatermark("call_ts", lateness), party, cause, width, slide)
 
@@ -74,19 +74,31 @@ def asr_feed(spark: SparkSession, folder: str) -> DataFrame:
                         "adjusted_asr")
 
 
+def both_sides(attempts: DataFrame) -> DataFrame:
+    """Each attempt as a vendor-side row, and each call's final attempt also as a customer-side row.
+
+    Columns ``side, party_id, call_ts, connect, rel_cause``: one generator, so
+    both sides come from a single read of the rows and feed one aggregation.
+    """
+    vendor = F.struct(F.lit("vendor").alias("side"), F.col("vend_id").cast("int").alias("party_id"),
+                      F.col("e_rel_cause").alias("rel_cause"))
+    customer = F.struct(F.lit("customer").alias("side"), F.col("cust_id").cast("int").alias("party_id"),
+                        F.col("i_rel_cause").alias("rel_cause"))
+    sides = F.when(F.col("early_event"), F.array(vendor)).otherwise(F.array(vendor, customer))
+    return attempts.select("call_ts", "connect", F.explode(sides).alias("_s")).select(
+        "_s.side", "_s.party_id", "call_ts", "connect", "_s.rel_cause")
+
+
 def streaming_asr(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer- and vendor-side ASR over 15-minute windows, live from the stream."""
+    """Customer- and vendor-side ASR over 15-minute windows, live from the stream.
+
+    One streaming query: each attempt is emitted once per side it counts on
+    and a single windowed aggregation keyed by side and party keeps both.
+    """
     base = run_dir(spark, "streaming_asr")
-    rows = _stream_attempts(spark, folder)
-    vendor = _asr_stream(rows, "vend_id", "e_rel_cause").select(
-        F.lit("vendor").alias("side"), F.col("vend_id").alias("party_id"), "*").drop("vend_id")
-    customer = _asr_stream(final_rows(rows), "cust_id", "i_rel_cause").select(
-        F.lit("customer").alias("side"), F.col("cust_id").alias("party_id"), "*").drop("cust_id")
-    run_to_end(start_upsert_log(vendor, f"{base}/vendor_log", f"{base}/vendor_checkpoint", DRAIN))
-    run_to_end(start_upsert_log(customer, f"{base}/customer_log", f"{base}/customer_checkpoint", DRAIN))
-    key = ["side", "window_start", "party_id"]
-    table = read_upsert_log(spark, f"{base}/vendor_log", key).unionByName(
-        read_upsert_log(spark, f"{base}/customer_log", key))
+    agg = _asr_stream(both_sides(_stream_attempts(spark, folder)), ["side", "party_id"], "rel_cause")
+    run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
+    table = read_upsert_log(spark, f"{base}/log", ["side", "window_start", "party_id"])
     return table.select("side", "window_start", "window_end", "party_id", "seizures", "answered", "excluded",
                         "asr", "adjusted_asr")
 

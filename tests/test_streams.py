@@ -129,6 +129,21 @@ def test_streaming_asr_late_rows_only_lower_counts(spark, topic, dims, tmp_path)
         assert all(g <= w for g, w in zip(counts, want[key]))
 
 
+def test_streaming_asr_both_sides_equal_separate_batch_aggregates(spark, dims):
+    from switchboard.plans.core import final_rows
+    from switchboard.plans.streams import streaming_asr
+    got = streaming_asr(spark, data("sf0.001"))
+    rows = attempt_rows(read_lines(spark, data("sf0.001")), dims)
+    cols = ["window_start", "seizures", "answered", "excluded"]
+    want = {("vendor", r[0], r[1]): tuple(r[2:])
+            for r in windowed_asr(rows, "vend_id", "e_rel_cause").select("vend_id", *cols).collect()}
+    want.update({("customer", r[0], r[1]): tuple(r[2:]) for r in windowed_asr(
+        final_rows(rows), "cust_id", "i_rel_cause").select("cust_id", *cols).collect()})
+    assert {(r[0], r[1], r[2]): tuple(r[3:])
+            for r in got.select("side", "party_id", *cols).collect()} == want
+    assert got.count() == len(want)
+
+
 def test_archive_round_trip(spark, tmp_path):
     # Made-up message texts: a carriage return, non-ASCII text, an empty line and a copy.
     texts = ["a;b;c\r", "zürich;€", "", "a;b;c\r", "  padded  "]
