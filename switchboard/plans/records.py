@@ -168,31 +168,42 @@ REDIAL_GAP_MICROS = 5 * 60 * 1_000_000
 
 
 def redial_sessions(spark: SparkSession, folder: str, gap_micros: int = REDIAL_GAP_MICROS) -> DataFrame:
-    """Sessions of repeated calls between the same two numbers, split by gaps over 5 minutes.
+    """Sessions of repeated calls between the same two numbers, split by gaps over 5 minutes."""
+    return sessionize_calls(folder_calls(spark, folder), gap_micros)
+
+
+def sessionize_calls(calls: DataFrame, gap_micros: int = REDIAL_GAP_MICROS) -> DataFrame:
+    """One row per redial session of kept calls with a seizure time.
 
     Skew-safe sessionization: calls are bucketed into gap-wide time buckets
-    per number pair.  Only the earliest call of a bucket can open a session
-    (any other has a predecessor less than one gap before it), and it does
-    exactly when the previous bucket is empty or ended more than a gap
-    earlier.  The per-bucket table is bounded by time span, not call volume,
-    so the running "latest session start" window over it never sees a hot
-    number pair's raw calls.
+    per number pair and reduced there (partial aggregation, so a hot pair is
+    combined before the shuffle).  Only the earliest call of a bucket can
+    open a session (any other has a predecessor less than one gap before
+    it), and it does exactly when the previous bucket is empty or ended more
+    than a gap earlier.  Session totals are sums of bucket totals, so the
+    calls are never joined back; the per-bucket table is bounded by time
+    span, not call volume.  Number pairs match null-safely.
     """
     pair = ["orig_number", "term_number"]
-    calls = (folder_calls(spark, folder).where(F.col("i_iam_t").isNotNull())
-             .withColumns({"_t": F.unix_micros("i_iam_t")})
+    answered = F.col("call_status") == "S"
+    last_key = F.struct(F.col("_t"), F.col("file_seq"), F.col("cdr_seq"))
+    timed = (calls.where(F.col("i_iam_t").isNotNull())
+             .withColumn("_t", F.unix_micros("i_iam_t"))
              .withColumn("_b", F.floor(F.col("_t") / F.lit(gap_micros)).cast("bigint")))
-    buckets = calls.groupBy(*pair, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    prev = buckets.select(*pair, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_last"))
-    flagged = buckets.join(prev, [*pair, "_b"], "left").withColumn(
+    buckets = timed.groupBy(*pair, "_b").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count("*").alias("_calls"),
+        F.count_if(answered).alias("_answered"), F.max(last_key).alias("_last_key"),
+        F.max_by(answered, last_key).alias("_last_answered"))
+    prev = buckets.select(*[F.col(c).alias(f"_p_{c}") for c in pair], (F.col("_b") + 1).alias("_p_b"),
+                          F.col("_last").alias("_prev_last"))
+    same = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in pair] + [F.col("_b") == F.col("_p_b")]
+    flagged = buckets.join(prev, same[0] & same[1] & same[2], "left").withColumn(
         "_start", F.when(F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_micros),
                          F.col("_first")))
     in_order = Window.partitionBy(*pair).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    sessions = flagged.select(*pair, "_b", F.last("_start", ignorenulls=True).over(in_order).alias("_session"))
-    tagged = calls.join(sessions, [*pair, "_b"])
-    last_key = F.struct("_t", "file_seq", "cdr_seq")
-    return (tagged.groupBy(*pair, "_session")
-            .agg(F.count("*").alias("calls"), F.count_if(F.col("call_status") == "S").alias("answered"),
-                 F.max_by(F.col("call_status") == "S", last_key).alias("last_answered"))
+    sessions = flagged.withColumn("_session", F.last("_start", ignorenulls=True).over(in_order))
+    return (sessions.groupBy(*pair, "_session")
+            .agg(F.sum("_calls").alias("calls"), F.sum("_answered").alias("answered"),
+                 F.max_by(F.col("_last_answered"), F.col("_last_key")).alias("last_answered"))
             .select(*pair, F.timestamp_micros("_session").alias("session_start"), "calls", "answered",
                     "last_answered"))

@@ -237,3 +237,39 @@ def test_hourly_asr_baseline_matches_brute_force(spark):
     got = {(r[0], r[1]): r[2] for r in hourly_asr_baseline(history, "vend_id", F.col("connect") == 1).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[key] - want[key]) < 1e-12 for key in want)
+
+
+def test_redial_sessions_match_brute_force(spark):
+    from switchboard.plans.records import REDIAL_GAP_MICROS, sessionize_calls
+    t0 = dt.datetime(2024, 5, 1, 10, 0)
+    gap = dt.timedelta(microseconds=REDIAL_GAP_MICROS)
+    us = dt.timedelta(microseconds=1)
+    rows = [
+        ("a", "b", t0, "S", 1, 1), ("a", "b", t0 + gap, "U", 1, 2),            # exactly one gap: same session
+        ("a", "b", t0 + 2 * gap + us, "U", 1, 3),                               # over the gap: new session
+        ("a", "b", t0 + 2 * gap + us, "S", 2, 1),                               # tie on time, larger file_seq last
+        ("a", "b", t0 + 2 * gap + us, "S", 2, 1),                               # an exact copy counts
+        ("a", "c", t0, "U", None, 5), ("a", "c", t0, "S", 1, 4),                # NULL file_seq sorts first
+        (None, "b", t0, "S", 1, 6), (None, "b", t0 + gap, "U", 1, 7),           # NULL number is one pair
+        ("a", "b", None, "S", 1, 8),                                            # no seizure time: left out
+    ] + [("x", "y", t0 + i * dt.timedelta(minutes=4), "U" if i % 3 else "S", 3, i) for i in range(40)]
+    calls = spark.createDataFrame(
+        rows, "orig_number string, term_number string, i_iam_t timestamp, call_status string, "
+              "file_seq bigint, cdr_seq bigint")
+    want = {}
+    timed = sorted((r for r in rows if r[2] is not None),
+                   key=lambda r: (r[2], -1 if r[4] is None else r[4], r[5]))
+    by_pair = {}
+    for r in timed:
+        by_pair.setdefault((r[0], r[1]), []).append(r)
+    for pair, calls_of in by_pair.items():
+        session = []
+        for r in calls_of + [None]:
+            if session and (r is None or r[2] - session[-1][2] > gap):
+                want[(*pair, session[0][2])] = (len(session), sum(c[3] == "S" for c in session),
+                                                session[-1][3] == "S")
+                session = []
+            if r is not None:
+                session.append(r)
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in sessionize_calls(calls).collect()}
+    assert got == want
