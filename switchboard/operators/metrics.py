@@ -63,8 +63,10 @@ def peak_concurrency(intervals: DataFrame, party: str, start: str = "_start_us",
     deltas per instant (partially aggregated), running sums inside fixed time
     buckets, then running bucket totals over a table bounded by time span.
     """
-    events = (intervals.select(party, F.col(start).alias("_t"), F.lit(1).alias("_d"))
-              .unionByName(intervals.select(party, F.col(end).alias("_t"), F.lit(-1).alias("_d"))))
+    # Both events of an interval from one generator, so the intervals are read once.
+    pair = F.array(F.struct(F.col(start).alias("_t"), F.lit(1).alias("_d")),
+                   F.struct(F.col(end).alias("_t"), F.lit(-1).alias("_d")))
+    events = intervals.select(party, F.explode(pair).alias("_e")).select(party, "_e._t", "_e._d")
     net = (events.groupBy(party, "_t").agg(F.sum("_d").alias("_d"))
            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros))))
     in_bucket = Window.partitionBy(party, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)

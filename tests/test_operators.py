@@ -273,3 +273,24 @@ def test_redial_sessions_match_brute_force(spark):
                 session.append(r)
     got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in sessionize_calls(calls).collect()}
     assert got == want
+
+
+def test_peak_concurrency_matches_brute_force(spark):
+    from switchboard.operators.metrics import peak_concurrency
+    hour = 3_600_000_000
+    rows = [
+        (1, 0, 10), (1, 5, 15), (1, 10, 20),              # [0,10) and [10,20) touch: peak 2 at 5
+        (2, hour - 5, hour + 5), (2, hour - 1, 3 * hour), (2, hour + 2, hour + 3),   # across bucket edges
+        (2, 2 * hour, 2 * hour + 1), (2, 2 * hour, 2 * hour + 1),                    # copies count
+        (3, 7, 8),
+    ]
+    intervals = spark.createDataFrame(rows, "cust_id int, _start_us bigint, _end_us bigint")
+    want = {}
+    for party in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == party]
+        instants = sorted({r[1] for r in mine} | {r[2] for r in mine})
+        best = max(((sum(s <= t < e for _, s, e in mine), -t) for t in instants))
+        want[party] = (best[0], -best[1])
+    got = {r[0]: (r[1], r[2]) for r in peak_concurrency(intervals, "cust_id")
+           .select("cust_id", "peak_calls", F.unix_micros("peak_at")).collect()}
+    assert got == want
