@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from switchboard.layout import CDR_FIELDS, FIELD_DEFAULTS, KEEP_FIELDS
 from switchboard.operators import parse
 from switchboard.operators.attempts import add_pairs, expand_attempts as expand
 from switchboard.operators.calls import destination
+from switchboard.operators.lookups import sized_broadcast
 from switchboard.operators.ordinals import with_ordinal, with_total
 from switchboard.plans.core import MESSAGE_KEYS, add_delays_and_clock, folder_calls, kept_calls
 from switchboard.sources.tables import read_lines
@@ -136,15 +138,18 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Line texts delivered in two or more messages.
 
-    Only two hashes per line are shuffled to find candidates; full texts are
-    shuffled for candidate lines alone, and grouped exactly, so a hash
-    collision can add a candidate but never a wrong row.
+    Only two hashes per line are shuffled to find candidates, and the texts
+    are then grouped exactly, so a hash collision can add a candidate but
+    never a wrong row.  The repeated-hash set is persisted and counted: under
+    the broadcast row limit the candidate filter is a broadcast semi-join and
+    no text leaves its task except for candidate lines; above it the
+    semi-join shuffles (each text moves once, as a plain group-by would).
     """
     lines = read_lines(spark, folder).where(F.col("line") != F.lit(""))
     hashed = lines.withColumns({"_h1": F.xxhash64("line"), "_h2": F.hash("line"), "_len": F.length("line")})
     repeated = (hashed.groupBy("_h1", "_h2", "_len").agg(F.count("*").alias("_n"))
-                .where(F.col("_n") >= 2).drop("_n"))
-    candidates = hashed.join(repeated, ["_h1", "_h2", "_len"], "left_semi")
+                .where(F.col("_n") >= 2).drop("_n").persist(StorageLevel.MEMORY_AND_DISK))
+    candidates = hashed.join(sized_broadcast(repeated), ["_h1", "_h2", "_len"], "left_semi")
     return (candidates.groupBy("line")
             .agg(F.count("*").alias("copies"), F.min("msg_ts").alias("first_msg_ts"),
                  F.max("msg_ts").alias("last_msg_ts"))
