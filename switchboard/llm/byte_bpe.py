@@ -12,7 +12,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from switchboard.llm.words import blocks
+from switchboard.llm.words import blocks, with_id
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -171,7 +171,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
                 pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))})
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, token_ids array<int>")
+    return source.mapInArrow(run, with_id(source, "token_ids array<int>"))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -196,4 +196,4 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
                     None, pa.py_buffer(ends[per_text].astype(np.int32)), pa.py_buffer(letters[take])])
                 yield pa.record_batch({"id": part.column("id"), "token_ids": lists, "decoded": decoded})
 
-    return encoded.mapInArrow(run, f"id {encoded.schema['id'].dataType.simpleString()}, token_ids array<int>, decoded binary")
+    return encoded.mapInArrow(run, with_id(encoded, "token_ids array<int>, decoded binary"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from switchboard.llm.components import connected_components
-from switchboard.llm.words import blocks, mix, split_words
+from switchboard.llm.words import blocks, mix, split_words, with_id
 from switchboard.session import ensure_checkpoint_dir
 
 # One shingle in three is ranked by how often it occurs, and the others come after
@@ -138,8 +138,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = source.schema["id"].dataType.simpleString()
-    members = source.mapInArrow(_keys(words), f"id {id_type}, n long, n_ranked long, k long").checkpoint()
+    members = source.mapInArrow(_keys(words), with_id(source, "n long, n_ranked long, k long")).checkpoint()
     classes = (members.where("k IS NOT NULL").groupBy("k", "n", "n_ranked").agg(F.min("id").alias("first_id")))
     texts = source.select("text")
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from switchboard.llm.words import blocks, text_buffers
+from switchboard.llm.words import blocks, text_buffers, with_id
 
 SPAN = 64    # bytes the network reads at once, from a state of zero
 HIDDEN = 6   # units per direction
@@ -192,4 +192,4 @@ def predict(docs: DataFrame, network: Network | None, id_col: str = "doc_id", te
                                    "score": pa.array(np.where(lettered, np.clip(means.max(1), 0, 1), 0.0))})
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    return source.mapInArrow(run, with_id(source, "lang_pred string, score double"))

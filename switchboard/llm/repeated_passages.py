@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from switchboard.llm.words import Words, blocks, mix, split_words
+from switchboard.llm.words import Words, blocks, mix, split_words, with_id
 from switchboard.session import ensure_checkpoint_dir
 
 SEED_WORDS = 8
@@ -174,6 +174,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     keyed, shape = texts.select("k", "text"), "h long, k long, n long"
     seeds = _recurring(keyed.mapInArrow(_seed_rows(window), shape))
     windows = keyed.join(seeds, "k").select("k", "text", "hs").mapInArrow(_window_rows(window), shape).checkpoint()
-    id_type = texts.schema["id"].dataType.simpleString()
     return (texts.join(_recurring(windows), "k", "left").select("id", "text", "hs")
-            .mapInArrow(_clean_rows(window), f"id {id_type}, n_words long, n_removed long, kept_text string"))
+            .mapInArrow(_clean_rows(window), with_id(texts, "n_words long, n_removed long, kept_text string")))

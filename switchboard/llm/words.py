@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, types as T
 
 _SEGMENT = 1 << 18  # bytes fingerprinted at a time, so temporaries stay in the CPU cache
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -148,3 +149,8 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 2
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+
+
+def with_id(source: DataFrame, columns: str) -> T.StructType:
+    """Output schema of a task function: the ``id`` of its input, whatever its type, and ``columns``."""
+    return T.StructType([source.schema["id"], *T.StructType.fromDDL(columns).fields])
