@@ -6,15 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from switchboard.llm.components import connected_components
 from switchboard.llm.words import blocks, mix, split_words, with_id
 from switchboard.session import ensure_checkpoint_dir
 
-# One shingle in three is ranked by how often it occurs, and the others come after
-# in hash order.  That third covers the prefixes at a similarity of 70 % or more.
-RANKED_SHARE = 3
+# Two shingles in seven are ranked by how often they occur, and the others come after
+# in hash order.  That covers most prefixes at a similarity of 75 % or more.
+RANKED_SEVENTHS = 2
 LEADER_ROUNDS = 2
 
 
@@ -37,6 +38,10 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
+def _ranked(shingles: np.ndarray) -> np.ndarray:
+    return shingles % np.uint64(7) < RANKED_SEVENTHS
+
+
 def set_key(shingles: np.ndarray) -> int:
     """One fingerprint for a whole set; equal sets, and only they, share it."""
     return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
@@ -49,7 +54,7 @@ def _keys(words: int):
             yield pa.record_batch({
                 "id": block.column("id"),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
-                "n_ranked": pa.array([int((s % RANKED_SHARE == 0).sum()) for s in sets], pa.int64()),
+                "n_ranked": pa.array([int(_ranked(s).sum()) for s in sets], pa.int64()),
                 "k": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
             })
     return run
@@ -64,7 +69,7 @@ def _ranked_shingles(words: int):
             for s in shingle_sets(block.column("text"), words):
                 if len(s) and (key := set_key(s)) not in seen:
                     seen.add(key)
-                    parts.append(s[s % RANKED_SHARE == 0])
+                    parts.append(s[_ranked(s)])
                     keys.append(key)
                     sizes.append(len(parts[-1]))
             if parts:
@@ -79,11 +84,11 @@ def _late_shingles(words: int, percent: int):
         for block in blocks(batches, "text"):
             rows = []
             for s in shingle_sets(block.column("text"), words):
-                ranked = int((s % RANKED_SHARE == 0).sum())
+                ranked = int(_ranked(s).sum())
                 missing = len(s) - -(-percent * len(s) // 100) + 1 - ranked
                 if len(s) and missing > 0:
                     key = set_key(s)
-                    rows += [(int(h), key, ranked + i) for i, h in enumerate(s[s % RANKED_SHARE != 0][:missing].view(np.int64))]
+                    rows += [(int(h), key, ranked + i) for i, h in enumerate(s[~_ranked(s)][:missing].view(np.int64))]
             if rows:
                 h, k, place = zip(*rows)
                 yield pa.record_batch({"h": pa.array(h, pa.int64()), "k": pa.array(k, pa.int64()), "place": pa.array(place, pa.int64())})
@@ -91,25 +96,26 @@ def _late_shingles(words: int, percent: int):
 
 
 def _distinct_texts(words: int):
-    """Rows ``(k, text)``: one text for each distinct set of a task."""
+    """Rows ``(k, packed)``: one compressed text for each distinct set of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        pack = zstandard.ZstdCompressor(1).compress
         for block in blocks(batches, "text"):
             keys = [set_key(s) if len(s) else None for s in shingle_sets(block.column("text"), words)]
             rows = [i for i, k in enumerate(keys) if k is not None and not (k in seen or seen.add(k))]
-            yield pa.record_batch({"k": pa.array([keys[i] for i in rows], pa.int64()),
-                                   "text": block.column("text").take(pa.array(rows, pa.int64()))})
+            packed = [pack(block.column("text")[i].as_buffer()) for i in rows]
+            yield pa.record_batch({"k": pa.array([keys[i] for i in rows], pa.int64()), "packed": pa.array(packed, pa.binary())})
     return run
 
 
 def _sets(words: int):
-    """Rows ``(k, shingles)`` of texts."""
+    """Rows ``(k, shingles)`` of compressed texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            sets = list(shingle_sets(block.column("text"), words))
-            ends = np.cumsum([0, *map(len, sets)])
-            yield pa.record_batch({"k": block.column("k"), "shingles": pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))})
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for k, packed in zip(batch.column("k").to_pylist(), batch.column("packed")):
+                [shingles] = shingle_sets(pa.array([unpack(packed.as_buffer()).decode()]), words)
+                yield pa.record_batch({"k": pa.array([k]), "shingles": pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))})
     return run
 
 
@@ -157,7 +163,7 @@ def _prefixes(texts: DataFrame, classes: DataFrame, words: int, percent: int) ->
     """Rows ``(h, k, n, place)``: shingles of each class's prefix that another class may share."""
     ranked = texts.mapInArrow(_ranked_shingles(words), "h long, k long")
     frequent = ranked.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
-    shared = ranked.join(frequent, "h").groupBy("k", "h").agg(F.first("df").alias("df"))
+    shared = ranked.join(frequent, "h").repartition("k").dropDuplicates(["k", "h"])  # one exchange serves all that follows
     placed = shared.selectExpr("k", "h", "row_number() OVER (PARTITION BY k ORDER BY df, h) - 1 AS i",
                                "count(*) OVER (PARTITION BY k) AS m")
     sizes = classes.groupBy("k").agg(F.first("n").alias("n"), F.first("n_ranked").alias("n_ranked"))
@@ -178,7 +184,7 @@ def _links(spark: SparkSession, texts: DataFrame, prefixes: DataFrame, words: in
     several = prefixes.groupBy("h").agg(F.count("*").alias("c")).where("c > 1").select("h")
     prefixes = prefixes.join(several, "h").checkpoint()
     needed = prefixes.select("k").distinct()
-    sets = (texts.mapInArrow(_distinct_texts(words), "k long, text string").join(needed, "k", "left_semi")
+    sets = (texts.mapInArrow(_distinct_texts(words), "k long, packed binary").join(needed, "k", "left_semi")
             .dropDuplicates(["k"]).mapInArrow(_sets(words), "k long, shingles array<long>").checkpoint())
 
     def verified(pairs: DataFrame) -> DataFrame:
