@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shares with a partner, so classes are joined on prefix shingles, under length
     and position bounds, and each pair is verified once on its whole sets.  A
     group of thousands of near copies would still pair up with itself: members
-    are therefore first compared with one leader per shingle, and only those
+    are therefore first compared with one leader per shingle, twice, and only those
     that stay apart from a shingle's main component are joined with all others.
 
     Null and empty texts have no shingles and link with nothing: each such row is
@@ -195,17 +195,20 @@ def _links(spark: SparkSession, texts: DataFrame, prefixes: DataFrame, words: in
 
     links = spark.createDataFrame([], "a long, b long")
     labelled = prefixes.withColumn("component", F.col("k"))
-    for seed in range(LEADER_ROUNDS + 1):
-        # The leader of a shingle is the same class for most shingles of a group of copies.
-        leaders = (labelled.groupBy("h").agg(
-            F.expr(f"min_by(struct(k, n, place, component), xxhash64(component, {seed}))").alias("l"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("h", "l.*"))
+    for turn in range(LEADER_ROUNDS + 1):
+        # A shingle's main component holds most of its classes; another of them leads each time.
+        leaders = (labelled.groupBy("h", "component")
+                   .agg(F.count("*").alias("size"), F.expr(f"min_by(struct(k, n, place), xxhash64(k, {turn}))").alias("l"))
+                   .groupBy("h").agg(F.count("*").alias("components"),
+                                     F.expr("max_by(struct(l.k, l.n, l.place, component), struct(size, xxhash64(component)))").alias("l"))
+                   .where("components > 1").select("h", "l.*"))
         apart = labelled.alias("x").join(leaders.alias("y"), "h").where("x.component <> y.component")
-        if seed == LEADER_ROUNDS:
-            apart = apart.select("h", "x.k", "x.n", "x.place", "x.component").alias("x").join(labelled.alias("y"), "h").where("x.component <> y.component")
+        if turn == LEADER_ROUNDS:
+            apart = (apart.select("h", "x.k", "x.n", "x.place", "x.component").alias("x")
+                     .join(labelled.alias("y"), "h").where("x.component <> y.component"))
         pairs = apart.where(_possible(percent, "x", "y")).selectExpr("least(x.k, y.k) AS a", "greatest(x.k, y.k) AS b").distinct()
         links = links.unionByName(verified(pairs)).checkpoint()
-        if seed < LEADER_ROUNDS:
+        if turn < LEADER_ROUNDS:
             components = connected_components(links).withColumnRenamed("node", "k")
             labelled = (prefixes.join(components, "k", "left")
                         .withColumn("component", F.coalesce("component", "k")).checkpoint())
