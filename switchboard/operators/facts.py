@@ -51,11 +51,12 @@ def first_new_id(existing_ids: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def rank_for_ids(rows: DataFrame, order: tuple[str, ...] = ID_ORDER) -> DataFrame:
-    """``rows`` frozen by a reliable checkpoint with ``_ordinal`` 1..N in ``order`` (NULLs first).
+    """``rows`` frozen by a reliable checkpoint with ``_ordinal`` 1..N in ``order`` (NULLs first), ties by message.
 
     Counting the result reads the checkpoint, not the rows' lineage.
     """
-    return with_ordinal(rows, [F.col(c).asc_nulls_first() for c in order], "_ordinal")
+    identity = [c for c in ("topic_partition", "msg_offset") if c in rows.columns]
+    return with_ordinal(rows, [F.col(c).asc_nulls_first() for c in (*order, *identity)], "_ordinal")
 
 
 def ids_from_ordinal(ranked: DataFrame, first_id: DataFrame | int, out: str = "id") -> DataFrame:

@@ -35,8 +35,7 @@ def geography_keys(geography: DataFrame) -> DataFrame:
     return dom.unionByName(intl)
 
 
-def locate_calls(calls: DataFrame, geo_keys: DataFrame, lengths: list[int] | None = None,
-                 key_rows: int | None = None, as_coded: bool = False) -> DataFrame:
+def locate_calls(calls: DataFrame, geo_keys: DataFrame, lengths: dict[int, int] | None = None, as_coded: bool = False) -> DataFrame:
     """Add ``destination``, ``npanxx`` and ``geo_id`` (0 when unlocated) to kept calls.
 
     Domestic calls probe with their six-character NPA-NXX, so a three-digit
@@ -51,7 +50,7 @@ def locate_calls(calls: DataFrame, geo_keys: DataFrame, lengths: list[int] | Non
     if lengths is None:
         lengths = key_lengths(geo_keys)
     return prefix_match(with_dest, probe, geo_keys, lengths=lengths, on=("destination",),
-                        key_out=None, value_out="geo_id", default=0, key_rows=key_rows)
+                        key_out=None, value_out="geo_id", default=0)
 
 
 def geo_attributes(located: DataFrame, geography: DataFrame) -> DataFrame:

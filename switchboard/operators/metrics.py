@@ -109,3 +109,26 @@ def hourly_asr_baseline(history: DataFrame, party: str, answered: Column, ts: st
     smoothed = ((F.coalesce(F.col("_a"), F.lit(0)) + k * F.col("_party_p"))
                 / (F.coalesce(F.col("_s"), F.lit(0)) + k))
     return joined.select(party, "hour", smoothed.alias("baseline_asr"))
+
+
+def binomial_tail(successes: Column, trials: Column, chance: Column) -> Column:
+    """Exact probability of a count at least as far from the mean as ``successes``, on its side of it.
+
+    The first term comes from logarithms, the others from their ratio to the one
+    before.  ``chance`` is kept off 0 and 1, which no finite history proves.
+    """
+    row = F.struct(successes.cast("double").alias("k"), trials.cast("double").alias("n"),
+                   F.least(F.greatest(chance, F.lit(1e-6)), F.lit(1 - 1e-6)).alias("p"))
+    # Few successes are many failures, so only the upper tail has to be added up.
+    upper = F.transform(F.array(row), lambda r: F.when(r.k >= r.n * r.p, r).otherwise(
+        F.struct((r.n - r.k).alias("k"), r.n.alias("n"), (1 - r.p).alias("p"))))
+
+    def total(r: Column) -> Column:
+        ways = F.aggregate(F.sequence(F.lit(0), (r.n - r.k).cast("int")), F.lit(0.0),
+                           lambda s, i: s + F.when(i > 0, F.log((r.k + i) / F.greatest(i, F.lit(1)))).otherwise(0.0))
+        first = F.exp(ways + r.k * F.log(r.p) + (r.n - r.k) * F.log(1 - r.p))
+        start = F.struct(first.alias("term"), F.lit(0.0).alias("sum"))
+        return F.aggregate(F.sequence(r.k.cast("int"), r.n.cast("int")), start, lambda s, j: F.struct(
+            (s.term * (r.n - j) / (j + 1) * r.p / (1 - r.p)).alias("term"), (s.sum + s.term).alias("sum")), lambda s: s.sum)
+
+    return F.element_at(F.transform(upper, total), 1)

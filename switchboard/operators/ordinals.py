@@ -1,10 +1,11 @@
 """Dense positions in a global order without a single-partition window.
 
 A window with no ``PARTITION BY`` sends every row to one task.  Instead the
-rows are range-partitioned on the order keys (hot keys are split across
-partitions by the sampled bounds), sorted within each partition, and frozen
-with a reliable checkpoint so the partitioning cannot change between
-evaluations.  Per-partition row counts -- one row per partition -- give each
+rows are written once, as range partitioning samples its input before it deals
+it out, then range-partitioned on the order keys, sorted within each partition
+and frozen with a reliable checkpoint so the partitioning cannot change between
+evaluations.  Rows with equal order keys share a partition: end the keys with an
+identity where many rows can tie.  Per-partition row counts -- one row per partition -- give each
 partition its starting offset.
 """
 
@@ -24,7 +25,7 @@ def with_ordinal(df: DataFrame, order: list[Column], out: str = "ordinal",
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frozen = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    frozen = (df.checkpoint().repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     placed = frozen.withColumns({

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from switchboard.layout import DEFAULT_LAYOUT, DOUBLE, FLOAT, INT, LONG, STRING, TIMESTAMP, Field, Layout
 
 # Optionally signed ASCII digits; the cast then checks the 32/64-bit range.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# The patterns end in \z: $ would also accept a line terminator after the value.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Plain decimal notation, no exponent, no blanks.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # yyyy-MM-dd+HH:mm:ss with an optional fraction of one to three digits.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\+[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\+[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 
 REJECT_REASON = "reject_reason"
 TOKENS = "_tokens"

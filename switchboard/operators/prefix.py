@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.session import ensure_checkpoint_dir
+
 # Broadcast a key table only when it is at most this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -25,26 +27,27 @@ def clean_prefix_keys(keys: DataFrame, key: str, value: str, extra: tuple[str, .
     Keys are kept untrimmed and case-sensitive.  ``extra`` columns partition
     the key space (for example a destination branch) and are kept.
     """
-    usable = keys.where(F.col(key).isNotNull() & (F.trim(F.col(key)) != F.lit("")))
+    usable = keys.where(F.col(key).rlike(r"\S"))
     return (usable.groupBy(*extra, F.col(key).alias("key"))
             .agg(F.min(value).alias("value"))
             .withColumn("key_len", F.length("key")))
 
 
-def key_lengths(clean_keys: DataFrame) -> list[int]:
-    """Distinct key lengths: a handful of integers, whatever the table size."""
-    return sorted((r[0] for r in clean_keys.select("key_len").distinct().collect()), reverse=True)
+def key_lengths(clean_keys: DataFrame) -> dict[int, int]:
+    """Rows per key length: a handful of integers, whatever the table size."""
+    return {row.key_len: row["count"] for row in clean_keys.groupBy("key_len").count().collect()}
 
 
-def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths: list[int] | None = None,
+def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths: dict[int, int] | None = None,
                  on: tuple[str, ...] = (), key_out: str | None = "matched_key", value_out: str = "mapped_id",
-                 default: int | None = 0, min_probe_len: int = 2, key_rows: int | None = None) -> DataFrame:
+                 default: int | None = 0, min_probe_len: int = 2) -> DataFrame:
     """Add the longest matching key and its value to every row of ``df``.
 
     ``clean_keys`` comes from :func:`clean_prefix_keys`.  ``on`` names columns
     that must also be equal between row and key (e.g. the destination branch).
     A NULL probe, or one shorter than ``min_probe_len``, matches nothing.
-    ``key_rows`` is the key table's row count, used to decide on broadcast.
+    ``lengths`` gives the keys per length.  Each length is broadcast within the row
+    limit and shuffled beyond it; short keys are too few ever to pass it.
 
     All per-length joins are stated in one SQL statement over temporary
     views, so the plan is analysed once rather than once per join.
@@ -52,9 +55,8 @@ def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths
     spark = df.sparkSession
     if lengths is None:
         lengths = key_lengths(clean_keys)
-    if key_rows is None:
-        key_rows = clean_keys.count()
-    lengths = sorted(set(lengths), reverse=True)
+    rows = lengths
+    lengths = sorted(rows, reverse=True)
     tag = uuid.uuid4().hex[:10]
     rows_view, keys_view = f"_prefix_rows_{tag}", f"_prefix_keys_{tag}"
     # Global temporary views: the rows may belong to another session of the
@@ -62,7 +64,6 @@ def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths
     df.withColumn("_probe", F.when(F.length(probe) >= min_probe_len, probe)).createOrReplaceGlobalTempView(rows_view)
     clean_keys.createOrReplaceGlobalTempView(keys_view)
     db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
-    hint = "BROADCAST" if key_rows <= BROADCAST_ROW_LIMIT else "SHUFFLE_HASH"
     sides, joins = [], []
     for n in lengths:
         cols = ", ".join([f"`{c}` AS `_{c}{n}`" for c in on] + [f"key AS _key{n}", f"value AS _val{n}"])
@@ -76,7 +77,7 @@ def prefix_match(df: DataFrame, probe: Column, clean_keys: DataFrame, *, lengths
     outputs = [f"{value} AS `{value_out}`"]
     if key_out:
         outputs.insert(0, f"coalesce({keys}) AS `{key_out}`")
-    hints = ", ".join(f"{hint}(_k{n})" for n in lengths)
+    hints = ", ".join(f"{'BROADCAST' if rows[n] <= BROADCAST_ROW_LIMIT else 'SHUFFLE_HASH'}(_k{n})" for n in lengths)
     select_cols = ", ".join(f"r.`{c}`" for c in df.columns)
     query = (f"WITH {', '.join(sides)} " if sides else "") + (
         f"SELECT /*+ {hints} */ {select_cols}, {', '.join(outputs)} FROM {db}.{rows_view} r {' '.join(joins)}"
@@ -95,5 +96,6 @@ def longest_prefix_join(df: DataFrame, probe: str | Column, dim: DataFrame, pref
                         value_out: str = "mapped_id") -> DataFrame:
     """Generic longest-prefix lookup of ``probe`` against ``dim[prefix] -> dim[value]``."""
     probe_col = F.col(probe) if isinstance(probe, str) else probe
-    keys = clean_prefix_keys(dim, prefix, value).persist()
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = clean_prefix_keys(dim, prefix, value).checkpoint()
     return prefix_match(df, probe_col, keys, key_out=key_out, value_out=value_out, default=default)

@@ -67,7 +67,7 @@ def add_delays_and_clock(calls: DataFrame, clock: str = EVENT_CLOCK, now=None) -
 def enrich_calls(calls: DataFrame, dims: Dimensions, *, clock: str = EVENT_CLOCK, now=None,
                  as_coded: bool = False) -> DataFrame:
     """Per-call enrichment, done before expansion so it runs once per call."""
-    located = locate_calls(calls, dims.geo_keys, dims.geo_lengths, dims.rows.get("geo_keys"), as_coded)
+    located = locate_calls(calls, dims.geo_keys, dims.geo_lengths, as_coded)
     timed = add_delays_and_clock(located, clock, now)
     with_cust = lookup(timed, "i_tg_id", dims.customer, "cust_id", dims.rows.get("customer"))
     with_rel = lookup(with_cust, "i_rel_cause", dims.release_code, "cust_rel_id", dims.rows.get("release_code"))

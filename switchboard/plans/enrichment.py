@@ -16,6 +16,7 @@ from switchboard.operators.lookups import date_key_map, date_lookup as attach_da
 from switchboard.operators.lookups import sized_broadcast
 from switchboard.operators.prefix import clean_prefix_keys, key_lengths, prefix_match
 from switchboard.plans.core import MESSAGE_KEYS, add_delays_and_clock, folder_calls
+from switchboard.session import ensure_checkpoint_dir
 from switchboard.sources.dimensions import load_dimensions, snapshot_rows
 from switchboard.sources.tables import read_table
 
@@ -23,27 +24,28 @@ LOCAL_TZ = "America/Chicago"
 
 
 def _prefix_keys(rows: DataFrame, key: str):
-    keys = clean_prefix_keys(rows, key, "geo_id").persist()
-    return keys, key_lengths(keys), keys.count()
+    ensure_checkpoint_dir(rows.sparkSession)
+    keys = clean_prefix_keys(rows, key, "geo_id").checkpoint()
+    return keys, key_lengths(keys)
 
 
 def longest_prefix_join(spark: SparkSession, folder: str) -> DataFrame:
     """Longest geography dial code prefixing each kept call's terminating number."""
     calls = folder_calls(spark, folder)
-    keys, lengths, rows = _prefix_keys(read_table(spark, folder, "geography_dim"), "dial_code")
-    matched = prefix_match(calls, F.col("term_number"), keys, lengths=lengths, key_rows=rows)
+    keys, lengths = _prefix_keys(read_table(spark, folder, "geography_dim"), "dial_code")
+    matched = prefix_match(calls, F.col("term_number"), keys, lengths=lengths)
     return matched.select(*MESSAGE_KEYS, F.col("term_number").alias("probe"), "matched_key", "mapped_id")
 
 
 def geo_domestic(spark: SparkSession, folder: str) -> DataFrame:
     """Domestic calls located by NPA-NXX, intended and as originally coded."""
     calls = folder_calls(spark, folder).where(F.col("addr_nature").eqNullSafe("3"))
-    keys, lengths, rows = _prefix_keys(domestic_rows(read_table(spark, folder, "geography_dim")), "npanxx")
+    keys, lengths = _prefix_keys(domestic_rows(read_table(spark, folder, "geography_dim")), "npanxx")
     probed = calls.withColumns({"npanxx": npanxx("term_number"),
                                 "_as_coded": npanxx("term_number", as_coded=True)})
-    located = prefix_match(probed, F.col("npanxx"), keys, lengths=lengths, key_rows=rows,
+    located = prefix_match(probed, F.col("npanxx"), keys, lengths=lengths,
                            key_out=None, value_out="geo_id")
-    located = prefix_match(located, F.col("_as_coded"), keys, lengths=lengths, key_rows=rows,
+    located = prefix_match(located, F.col("_as_coded"), keys, lengths=lengths,
                            key_out=None, value_out="geo_id_as_coded")
     return located.select(*MESSAGE_KEYS, "npanxx", "geo_id", "geo_id_as_coded")
 
@@ -51,9 +53,9 @@ def geo_domestic(spark: SparkSession, folder: str) -> DataFrame:
 def geo_international(spark: SparkSession, folder: str) -> DataFrame:
     """International calls located by the longest dial code of the whole number."""
     calls = folder_calls(spark, folder).where(~F.col("addr_nature").eqNullSafe("3"))
-    keys, lengths, rows = _prefix_keys(international_rows(read_table(spark, folder, "geography_dim")),
+    keys, lengths = _prefix_keys(international_rows(read_table(spark, folder, "geography_dim")),
                                        "dial_code")
-    located = prefix_match(calls, F.col("term_number"), keys, lengths=lengths, key_rows=rows,
+    located = prefix_match(calls, F.col("term_number"), keys, lengths=lengths,
                            key_out=None, value_out="geo_id")
     return located.select(*MESSAGE_KEYS, "term_number", "geo_id")
 
@@ -61,7 +63,7 @@ def geo_international(spark: SparkSession, folder: str) -> DataFrame:
 def located_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Kept calls with destination and ``geo_id`` as the fact job computes them."""
     dims = load_dimensions(spark, folder)
-    return locate_calls(folder_calls(spark, folder), dims.geo_keys, dims.geo_lengths, dims.rows["geo_keys"])
+    return locate_calls(folder_calls(spark, folder), dims.geo_keys, dims.geo_lengths)
 
 
 def with_geo_attributes(located: DataFrame, geography: DataFrame) -> DataFrame:
@@ -82,11 +84,11 @@ def merge_destinations(spark: SparkSession, folder: str) -> DataFrame:
     calls = folder_calls(spark, folder)
     geography = read_table(spark, folder, "geography_dim")
     dom, intl = branches(calls)
-    dkeys, dlen, drows = _prefix_keys(domestic_rows(geography), "npanxx")
-    ikeys, ilen, irows = _prefix_keys(international_rows(geography), "dial_code")
-    dom = prefix_match(dom, npanxx("term_number"), dkeys, lengths=dlen, key_rows=drows,
+    dkeys, dlen = _prefix_keys(domestic_rows(geography), "npanxx")
+    ikeys, ilen = _prefix_keys(international_rows(geography), "dial_code")
+    dom = prefix_match(dom, npanxx("term_number"), dkeys, lengths=dlen,
                        key_out=None, value_out="geo_id")
-    intl = prefix_match(intl, F.col("term_number"), ikeys, lengths=ilen, key_rows=irows,
+    intl = prefix_match(intl, F.col("term_number"), ikeys, lengths=ilen,
                         key_out=None, value_out="geo_id")
     cols = [*MESSAGE_KEYS, destination().alias("destination"), "geo_id"]
     return union_branches(dom.select(*cols), intl.select(*cols))

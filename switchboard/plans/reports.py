@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.timing import local_date, time_bucket, utc_date, utc_hour
 from switchboard.operators.lookups import date_key_map, date_lookup, lookup, reduce_map
-from switchboard.operators.metrics import hourly_asr_baseline, peak_concurrency, ratio, windowed_asr
+from switchboard.operators.metrics import binomial_tail, hourly_asr_baseline, peak_concurrency, ratio, windowed_asr
 from switchboard.operators.ordinals import with_total
 from switchboard.operators.parse import REJECT_REASON, parse_lines
 from switchboard.operators.attempts import add_pairs
@@ -280,16 +280,16 @@ def vendor_asr_shift(spark: SparkSession, folder: str) -> DataFrame:
         "vend_id", "new_attempts", "new_answered", "old_attempts", "old_answered", "new_asr", "old_asr", "delta")
 
 
-def asr_anomaly_flags(spark: SparkSession, folder: str, z_limit: float = 3.0, min_seizures: int = 20,
+def asr_anomaly_flags(spark: SparkSession, folder: str, tail_limit: float = 0.00135,
                       prior_weight: float = 50.0) -> DataFrame:
     """Vendor windows whose ASR departs from the vendor's learned normal pattern.
 
     The pattern is learned from the stored facts: each vendor's ASR for the
     window's UTC hour of day, shrunk toward its all-day ratio and that toward
     the fleet's (:func:`hourly_asr_baseline`); a vendor without history gets
-    the fleet ratio.  A window is flagged when its answered count is at least
-    ``z_limit`` binomial standard deviations from the expected count and it
-    has at least ``min_seizures`` seizures.
+    the fleet ratio.  A window of any size is flagged when so many answers, or so few,
+    have a binomial probability of at most ``tail_limit`` (that of three standard
+    deviations) at the expected ratio.
     """
     windows = windowed_asr(folder_attempts(spark, folder), "vend_id", "e_rel_cause")
     history = read_table(spark, folder, "cdr_fact").withColumn("vend_id", F.col("vend_id").cast("int"))
@@ -303,4 +303,4 @@ def asr_anomaly_flags(spark: SparkSession, folder: str, z_limit: float = 3.0, mi
     return scored.select(
         "window_start", "window_end", "vend_id", "seizures", "answered", "asr",
         p.alias("baseline_asr"), z.alias("z_score"),
-        F.coalesce((F.abs(z) >= z_limit) & (F.col("seizures") >= min_seizures), F.lit(False)).alias("flagged"))
+        F.coalesce(binomial_tail(F.col("answered"), F.col("seizures"), p) <= tail_limit, F.lit(False)).alias("flagged"))

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from switchboard.functions.timing import utc_date
 from switchboard.operators.metrics import windowed_asr
-from switchboard.plans.core import attempt_rows, final_rows
+from switchboard.plans.core import attempt_rows
+from switchboard.plans.loads import FACT_SCHEMA
 from switchboard.session import ensure_checkpoint_dir, run_dir
 from switchboard.sinks.fact_store import FactStore
+from switchboard.sinks.tables import read_written
 from switchboard.sources.dimensions import load_dimensions
-from switchboard.sources.tables import read_table
+from switchboard.sources.tables import LINES_SCHEMA, read_table
 from switchboard.sources.topic import table_as_topic
 from switchboard.streaming.jobs import (DEFAULT_LATENESS, Trigger, read_batches, read_upsert_log,
                                         run_to_end, start_fact_load, start_fact_stream, start_upsert_log)
@@ -31,7 +33,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
              .option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/messages")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{base}/messages")
+    return read_written(spark, f"{base}/messages", LINES_SCHEMA)
 
 
 def cdr_fact_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +43,7 @@ def cdr_fact_stream(spark: SparkSession, folder: str) -> DataFrame:
     dims = load_dimensions(spark, folder)
     run_to_end(start_fact_stream(table_as_topic(spark, folder), dims, f"{base}/facts", f"{base}/rejects",
                            f"{base}/checkpoint", DRAIN))
-    return read_batches(spark, f"{base}/facts")
+    return read_batches(spark, f"{base}/facts", FACT_SCHEMA)
 
 
 def micro_batch_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +71,7 @@ def asr_feed(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "asr_feed")
     agg = _asr_stream(_stream_attempts(spark, folder), "vend_id", "e_rel_cause")
     run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
-    table = read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"])
+    table = read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"], agg.schema)
     return table.select("window_start", "window_end", "vend_id", "seizures", "answered", "excluded", "asr",
                         "adjusted_asr")
 
@@ -98,7 +100,7 @@ def streaming_asr(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "streaming_asr")
     agg = _asr_stream(both_sides(_stream_attempts(spark, folder)), ["side", "party_id"], "rel_cause")
     run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
-    table = read_upsert_log(spark, f"{base}/log", ["side", "window_start", "party_id"])
+    table = read_upsert_log(spark, f"{base}/log", ["side", "window_start", "party_id"], agg.schema)
     return table.select("side", "window_start", "window_end", "party_id", "seizures", "answered", "excluded",
                         "asr", "adjusted_asr")
 
@@ -108,7 +110,7 @@ def sliding_asr(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "sliding_asr")
     agg = _asr_stream(_stream_attempts(spark, folder), "vend_id", "e_rel_cause", "1 hour", "15 minutes")
     run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
-    return read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"]).select(
+    return read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"], agg.schema).select(
         "window_start", "vend_id", "seizures", "answered", "asr")
 
 
@@ -122,5 +124,5 @@ def streaming_vendor_minutes(spark: SparkSession, folder: str) -> DataFrame:
         (F.coalesce(F.sum(F.when(answered, F.col("call_duration_cust").cast("double"))), F.lit(0.0))
          / 60.0).alias("minutes"))
     run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
-    return read_upsert_log(spark, f"{base}/log", ["call_date", "vend_id"]).select(
+    return read_upsert_log(spark, f"{base}/log", ["call_date", "vend_id"], agg.schema).select(
         "call_date", "vend_id", "attempts", "answered", "minutes")

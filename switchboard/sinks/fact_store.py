@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from switchboard.operators.facts import MAX_ID, STORED_COLUMNS, fact_storage_types, ids_from_ordinal, rank_for_ids
+from switchboard.sinks.tables import read_written
 
 LEDGER_SCHEMA = "load_key string, first_id bigint, row_count bigint"
 STORED_SCHEMA = ("id bigint, call_ts timestamp, geo_id int, cust_id smallint, vend_id smallint, "
@@ -37,10 +37,7 @@ class FactStore:
         return f"{self.path}/loads"
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).json(self._ledger_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_written(self.spark, self._ledger_path, LEDGER_SCHEMA, "json")
 
     def _entry(self, key: str):
         rows = self.ledger().where(F.col("load_key") == key).collect()
@@ -80,10 +77,7 @@ class FactStore:
 
     def read(self) -> DataFrame:
         """Base rows plus every load, in the stored schema."""
-        try:
-            loads = self.spark.read.schema(STORED_SCHEMA + ", load string").parquet(self._loads_path).drop("load")
-        except AnalysisException:
-            loads = self.spark.createDataFrame([], STORED_SCHEMA)
+        loads = read_written(self.spark, self._loads_path, STORED_SCHEMA + ", load string").drop("load")
         if self.base is None:
             return loads
         return self.base.select(*STORED_COLUMNS).unionByName(loads)

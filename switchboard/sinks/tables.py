@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from switchboard.functions.timing import utc_date
 
@@ -19,22 +21,35 @@ def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "pa
 
 
 ARCHIVE_LINE_SEP = "\n"
+_ESCAPE = "\x1e"  # stands before "n" for a line feed inside a message, and before "e" for itself
+
+
+def read_written(spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet", **options: str) -> DataFrame:
+    """What jobs wrote to ``path``; no rows if none has written yet.  Other errors are raised."""
+    try:
+        return spark.read.schema(schema).options(**options).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def archive_lines(lines: DataFrame, path: str) -> None:
     """Write raw message lines as text, partitioned by UTC arrival date.
 
-    Lines are written byte for byte; with an explicit ``\\n`` separator a
-    trailing carriage return survives the round trip.
+    A message is one record: line feeds inside it are escaped, all else is written
+    as it is, a trailing carriage return included.
     """
-    out = lines.select(utc_date("msg_ts").alias("ingest_date"), "line")
+    escaped = F.replace(F.replace("line", F.lit(_ESCAPE), F.lit(_ESCAPE + "e")), F.lit("\n"), F.lit(_ESCAPE + "n"))
+    out = lines.select(utc_date("msg_ts").alias("ingest_date"), escaped.alias("line"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("lineSep", ARCHIVE_LINE_SEP).partitionBy("ingest_date").text(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema("line string, ingest_date date").option("lineSep", ARCHIVE_LINE_SEP)
-            .text(path).select("ingest_date", "line"))
+    stored = read_written(spark, path, "line string, ingest_date date", "text", lineSep=ARCHIVE_LINE_SEP)
+    plain = F.replace(F.replace("line", F.lit(_ESCAPE + "n"), F.lit("\n")), F.lit(_ESCAPE + "e"), F.lit(_ESCAPE))
+    return stored.select("ingest_date", plain.alias("line"))
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Dimension snapshot: the five lookup maps, read once per run.
+"""Dimension snapshot: the five lookup maps, read once per run and anew for the next.
 
 Each map is reduced to one row per key, persisted and counted.  The counts
 are the proven size bound that decides whether a lookup may broadcast it.
@@ -26,7 +26,7 @@ class Dimensions:
     customer: DataFrame         # key, id
     vendor: DataFrame           # key, id
     release_code: DataFrame     # key, id
-    geo_lengths: list[int] = field(default_factory=list)
+    geo_lengths: dict[int, int] = field(default_factory=dict)  # rows per key length
     rows: dict[str, int] = field(default_factory=dict)
 
     def release(self) -> None:
@@ -54,15 +54,14 @@ def snapshot_from_tables(geography: DataFrame, customer_dim: DataFrame, vendor_d
 _SNAPSHOTS: dict[tuple[str, str], Dimensions] = {}
 
 
-def load_dimensions(spark: SparkSession, folder: str, refresh: bool = False) -> Dimensions:
-    """Read the four dimension tables of a folder once per session and build the snapshot.
+def load_dimensions(spark: SparkSession, folder: str) -> Dimensions:
+    """Read the four dimension tables of a folder and build the snapshot of one run.
 
-    Jobs of one session share the persisted snapshot; ``refresh`` reloads it
-    (for example when a long-running stream should pick up new dimension rows).
+    The folder's previous snapshot is released first.  Spark would otherwise
+    answer the new read from it, even where the files have changed since.  Results
+    that still refer to it read the tables again.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if not refresh and key in _SNAPSHOTS:
-        return _SNAPSHOTS[key]
     if key in _SNAPSHOTS:
         _SNAPSHOTS.pop(key).release()
     tables = {name: read_table(spark, folder, name) for name in DIMENSION_TABLES}

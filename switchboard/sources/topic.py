@@ -57,27 +57,27 @@ def read_topic(spark: SparkSession, servers: str, topic: str, group: str | None
     return decode_messages(raw)
 
 
-def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1,
-                       spread: bool = True) -> DataFrame:
+def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """Streaming messages from Parquet files already holding the decoded columns.
 
     ``path`` is a folder or a file glob; each file is picked up once, in
-    order of modification time, at most ``max_files_per_trigger`` per batch.
-    A file is one task, so with ``spread`` each micro-batch's messages are
-    dealt across the default parallelism before the CPU-heavy parse.
+    order of modification time.  A micro-batch takes new files up to
+    ``max_bytes_per_trigger``, or ``max_files_per_trigger`` of them if that is set.
     """
     reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if any(ch in path for ch in "*?["):
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    if any(ch in path for ch in "*?[{"):
         parts = path.split("/")
-        fixed = next(i for i, part in enumerate(parts) if any(ch in part for ch in "*?["))
+        fixed = next(i for i, part in enumerate(parts) if any(ch in part for ch in "*?[{"))
         reader = reader.option("basePath", "/".join(parts[:fixed]) or "/")
-    stream = reader.parquet(path).select(*MESSAGE_COLUMNS)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+    return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
 def table_as_topic(spark: SparkSession, folder: str, table: str = "cdr_lines",
-                   max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A folder's message table read as a stream, standing in for the topic."""
-    return read_message_files(spark, f"{folder.rstrip('/')}/{table}*.parquet", max_files_per_trigger)
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder's message table, and no other, read as a stream, standing in for the topic."""
+    return read_message_files(spark, f"{folder.rstrip('/')}/{{{table}}}.parquet", max_files_per_trigger)

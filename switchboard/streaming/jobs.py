@@ -14,10 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from switchboard.operators.parse import parse_rejects
 from switchboard.plans.core import MESSAGE_KEYS, attempt_rows, fact_projection
 from switchboard.sinks.fact_store import FactStore
+from switchboard.sinks.tables import read_written
 from switchboard.sources.dimensions import Dimensions
 
 DEFAULT_TRIGGER_SECONDS = 60
@@ -97,13 +99,13 @@ def start_upsert_log(aggregates: DataFrame, path: str, checkpoint: str, trigger:
     return trigger.apply(writer).start()
 
 
-def read_upsert_log(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Current table of an upsert log: the latest written row of every key."""
-    log = spark.read.parquet(path)
+def read_upsert_log(spark: SparkSession, path: str, key: list[str], schema: StructType) -> DataFrame:
+    """Current table of an upsert log: the latest written row of every key; ``schema`` is that of the aggregate."""
+    log = read_written(spark, path, StructType([*schema.fields, StructField("batch", IntegerType())]))
     value_cols = [c for c in log.columns if c not in (*key, "batch")]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("_v"))
     return latest.select(*key, "_v.*")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return read_written(spark, path, f"{schema}, batch int").drop("batch")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.metrics import windowed_asr
 from switchboard.plans.core import attempt_rows, fact_projection
+from switchboard.plans.loads import FACT_SCHEMA
 from switchboard.sinks.fact_store import FactStore
 from switchboard.sinks.tables import archive_lines, read_archive
 from switchboard.sources.dimensions import load_dimensions
@@ -46,11 +47,11 @@ def test_fact_stream_equals_batch_and_survives_restart_and_retry(spark, topic, d
     facts, rejects, ckpt = str(tmp_path / "f"), str(tmp_path / "r"), str(tmp_path / "c")
     run_to_end(start_fact_stream(_stream(spark, topic), dims, facts, rejects, ckpt, DRAIN))
     want = rows_of(_batch_facts(spark, dims))
-    assert rows_of(read_batches(spark, facts).collect()) == want
+    assert rows_of(read_batches(spark, facts, FACT_SCHEMA).collect()) == want
     assert spark.read.parquet(facts).select("batch").distinct().count() == 3
     # A restart from the checkpoint finds nothing new.
     run_to_end(start_fact_stream(_stream(spark, topic), dims, facts, rejects, ckpt, DRAIN))
-    assert rows_of(read_batches(spark, facts).collect()) == want
+    assert rows_of(read_batches(spark, facts, FACT_SCHEMA).collect()) == want
     # Forget the last commit: the restarted query re-runs that batch under the same id.
     commits = os.path.join(ckpt, "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
@@ -59,8 +60,8 @@ def test_fact_stream_equals_batch_and_survives_restart_and_retry(spark, topic, d
     if os.path.exists(crc):
         os.remove(crc)
     run_to_end(start_fact_stream(_stream(spark, topic), dims, facts, rejects, ckpt, DRAIN))
-    assert rows_of(read_batches(spark, facts).collect()) == want
-    n_rejects = read_batches(spark, rejects).count()
+    assert rows_of(read_batches(spark, facts, FACT_SCHEMA).collect()) == want
+    n_rejects = spark.read.parquet(rejects).count()
     assert n_rejects == read_lines(spark, data("sf0.001")).count() - spark.read.parquet(facts).select(
         "topic_partition", "msg_offset").distinct().count() - _dropped_by_status(spark)
 
@@ -105,7 +106,7 @@ def _stream_asr(spark, source, dims, path):
     rows = attempt_rows(source, dims)
     agg = windowed_asr(rows.withWatermark("call_ts", "30 minutes"), "vend_id", "e_rel_cause")
     run_to_end(start_upsert_log(agg, str(path / "log"), str(path / "c"), DRAIN))
-    got = read_upsert_log(spark, str(path / "log"), ["window_start", "vend_id"])
+    got = read_upsert_log(spark, str(path / "log"), ["window_start", "vend_id"], agg.schema)
     cols = ["window_start", "vend_id", "seizures", "answered", "excluded"]
     return {(r[0], r[1]): tuple(r[2:]) for r in got.select(*cols).collect()}
 
