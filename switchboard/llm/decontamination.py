@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from switchboard.llm.words import blocks, split_words
 
@@ -97,12 +98,13 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     found = None
     for part in range(passes):
         rows = bench.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()
-        one = source.mapInArrow(_search([row.item_id for row in rows], [row.text for row in rows], words, percent), schema)
+        search = _search([row.item_id for row in rows], [row.text for row in rows], words, percent, to_arrow_type(bench.schema["item_id"].dataType))
+        one = source.mapInArrow(search, schema)
         found = one if found is None else found.unionByName(one)
     return found
 
 
-def _search(names: list, texts: list[str], words: int, percent: int):
+def _search(names: list, texts: list[str], words: int, percent: int, name_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(texts, words)
         for block in blocks(batches, "text", 1 << 20):
@@ -120,6 +122,6 @@ def _search(names: list, texts: list[str], words: int, percent: int):
                     rows.append((doc, item, len(own), shared))
             if rows:
                 doc, item, size, shared = zip(*rows)
-                yield pa.record_batch({"id": block.column("id").take(pa.array(doc)), "item_id": pa.array([names[i] for i in item]),
+                yield pa.record_batch({"id": block.column("id").take(pa.array(doc)), "item_id": pa.array([names[i] for i in item], name_type),
                                        "item_shingles": pa.array(size, pa.int64()), "found_shingles": pa.array(shared, pa.int64())})
     return run

@@ -75,8 +75,8 @@ def measure(texts: pa.Array) -> Lines:
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate((words.texts[:-1], breaks + 1)))
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
-    ends = ends - (data[ends - 1] == 10) if len(ends) else ends
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    ends = ends - (data[ends - 1] == 10)
     first_word = np.searchsorted(words.starts, np.append(starts, len(data)))
     filled = np.flatnonzero(np.diff(first_word) > 0)
     starts, ends, size = starts[filled], ends[filled], np.diff(first_word)[filled]
