@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from switchboard.llm.components import connected_components
-from switchboard.llm.words import blocks, mix, split_words, with_id
+from switchboard.llm.words import blocks, mix, split_words, stored, with_id
 from switchboard.session import ensure_checkpoint_dir
 
 # Two shingles in seven are ranked by how often they occur, and the others come after
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = (members.where("k IS NOT NULL").groupBy("k", "n", "n_ranked").agg(F.min("id").alias("first_id")))
     texts = source.select("text")
 
-    prefixes = _prefixes(texts, classes, words, percent).checkpoint()
+    prefixes = stored(_prefixes(texts, classes, words, percent), "prefixes")
     links = _links(spark, texts, prefixes, words, percent)
     grouped = connected_components(links).withColumnRenamed("node", "k")
     named = classes.join(grouped, "k", "left").withColumn("component", F.coalesce("component", "k"))
@@ -182,10 +182,11 @@ def _possible(percent: int, a: str, b: str) -> str:
 def _links(spark: SparkSession, texts: DataFrame, prefixes: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified pairs ``(a, b)`` of classes that connect whatever all links connect."""
     several = prefixes.groupBy("h").agg(F.count("*").alias("c")).where("c > 1").select("h")
-    prefixes = prefixes.join(several, "h").checkpoint()
+    prefixes = stored(prefixes.join(several, "h"), "shared_prefixes")
     needed = prefixes.select("k").distinct()
     sets = (texts.mapInArrow(_distinct_texts(words), "k long, packed binary").join(needed, "k", "left_semi")
-            .dropDuplicates(["k"]).mapInArrow(_sets(words), "k long, shingles array<long>").checkpoint())
+            .dropDuplicates(["k"]).mapInArrow(_sets(words), "k long, shingles array<long>"))
+    sets = stored(sets, "shingle_sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(sets.withColumnsRenamed({"k": "a", "shingles": "sa"}), "a")

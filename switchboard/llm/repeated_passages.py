@@ -7,10 +7,9 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from switchboard.llm.words import Words, blocks, mix, split_words, with_id
-from switchboard.session import ensure_checkpoint_dir
+from switchboard.llm.words import Words, blocks, mix, pack_texts, split_words, unpack_texts, with_id
 
 SEED_WORDS = 8
 BLOCK_BYTES = 2 << 20  # text per automaton; its phrases are passages of that text
@@ -75,7 +74,7 @@ def _listed(column: pa.Array) -> np.ndarray:
 def _window_rows(window: int):
     """The windows whose seed occurs elsewhere; no other can."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(unpack_texts(batches), "text"):
             words = split_words(block.column("text"))
             at, prints, seeds, _ = _window_seeds(words, window)
             known = np.isin(seeds, _listed(block.column("hs")))
@@ -135,7 +134,7 @@ def _joined(words: Words, kept: np.ndarray) -> pa.Array:
 
 def _clean_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", BLOCK_BYTES):
+        for block in blocks(unpack_texts(batches), "text", BLOCK_BYTES):
             words = split_words(block.column("text"))
             gone = _covered(words, window, _listed(block.column("hs")))
             removed = np.append(0, np.cumsum(gone))
@@ -169,10 +168,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     if window < SEED_WORDS:
         raise ValueError(f"a window has at least {SEED_WORDS} words")
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("k", F.xxhash64("text"))
-    keyed, shape = texts.select("k", "text"), "h long, k long, n long"
-    seeds = _recurring(keyed.mapInArrow(_seed_rows(window), shape))
-    windows = keyed.join(seeds, "k").select("k", "text", "hs").mapInArrow(_window_rows(window), shape).checkpoint()
-    return (texts.join(_recurring(windows), "k", "left").select("id", "text", "hs")
+    shape = "h long, k long, n long"
+    seeds = _recurring(texts.select("k", "text").mapInArrow(_seed_rows(window), shape))
+    # Both joins below take the same columns by the same key, so the texts are shuffled once.
+    packed = texts.mapInArrow(pack_texts, T.StructType([texts.schema["id"], T.StructField("text", T.BinaryType()), T.StructField("k", T.LongType(), False)]))
+    windows = packed.join(seeds, "k").select("id", "text", "k", "hs").mapInArrow(_window_rows(window), shape)
+    return (packed.join(_recurring(windows), "k", "left").select("id", "text", "k", "hs")
             .mapInArrow(_clean_rows(window), with_id(texts, "n_words long, n_removed long, kept_text string")))

@@ -13,8 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, types as T
 
+from switchboard.session import run_dir
+
 _SEGMENT = 1 << 18  # bytes fingerprinted at a time, so temporaries stay in the CPU cache
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _SPACES = (9, 10, 11, 12, 13, 32)
@@ -154,3 +157,29 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 2
 def with_id(source: DataFrame, columns: str) -> T.StructType:
     """Output schema of a task function: the ``id`` of its input, whatever its type, and ``columns``."""
     return T.StructType([source.schema["id"], *T.StructType.fromDDL(columns).fields])
+
+
+def pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the ``text`` column for a shuffle; nulls become empty texts."""
+    pack = zstandard.ZstdCompressor(1).compress
+    for batch in batches:
+        column = batch.schema.get_field_index("text")
+        packed = pa.array([pack(text.as_buffer() or b"") for text in batch.column(column)], pa.binary())
+        yield batch.set_column(column, "text", packed)
+
+
+def unpack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo ``pack_texts``, some rows at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for first in range(0, batch.num_rows, 256):
+            part = batch.slice(first, 256)
+            column = part.schema.get_field_index("text")
+            yield part.set_column(column, "text", pa.array([unpack(text.as_buffer()) for text in part.column(column)], pa.binary()).cast(pa.string()))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to shared storage and read it again: like a checkpoint, but compressed."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
