@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from switchboard.llm.components import connected_components
@@ -47,78 +46,52 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _keys(words: int):
+def _keyed_sets(words: int):
+    """Rows ``(id, n, n_ranked, k, shingles)``; a set is written with the first text of a task that has it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for block in blocks(batches, "text"):
             sets = list(shingle_sets(block.column("text"), words))
+            keys = [set_key(s) if len(s) else None for s in sets]
+            fresh = [k is not None and not (k in seen or seen.add(k)) for k in keys]
             yield pa.record_batch({
                 "id": block.column("id"),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "n_ranked": pa.array([int(_ranked(s).sum()) for s in sets], pa.int64()),
-                "k": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                "k": pa.array(keys, pa.int64()),
+                "shingles": pa.array([s.view(np.int64) if new else None for s, new in zip(sets, fresh)], pa.list_(pa.int64())),
             })
     return run
 
 
-def _ranked_shingles(words: int):
-    """Rows ``(h, k)``: ranked shingles, once for each distinct set of a task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for block in blocks(batches, "text"):
-            parts, keys, sizes = [], [], []
-            for s in shingle_sets(block.column("text"), words):
-                if len(s) and (key := set_key(s)) not in seen:
-                    seen.add(key)
-                    parts.append(s[_ranked(s)])
-                    keys.append(key)
-                    sizes.append(len(parts[-1]))
-            if parts:
-                yield pa.record_batch({"h": pa.array(np.concatenate(parts).view(np.int64)),
-                                       "k": pa.array(np.repeat(np.array(keys, np.int64), sizes))})
-    return run
+def _ranked_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``(h, k)``: the ranked shingles of sets ``(k, shingles)``."""
+    for batch in batches:
+        shingles = batch.column("shingles")
+        h = shingles.flatten().to_numpy()
+        ranked = _ranked(h.view(np.uint64))
+        k = np.repeat(batch.column("k").to_numpy(), shingles.value_lengths().to_numpy())
+        yield pa.record_batch({"h": pa.array(h[ranked]), "k": pa.array(k[ranked])})
 
 
-def _late_shingles(words: int, percent: int):
+def _late_shingles(percent: int):
     """Rows ``(h, k, place)``: what short prefixes need beyond the ranked shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for batch in batches:
             rows = []
-            for s in shingle_sets(block.column("text"), words):
-                ranked = int(_ranked(s).sum())
-                missing = len(s) - -(-percent * len(s) // 100) + 1 - ranked
-                if len(s) and missing > 0:
-                    key = set_key(s)
-                    rows += [(int(h), key, ranked + i) for i, h in enumerate(s[~_ranked(s)][:missing].view(np.int64))]
+            for k, n_ranked, shingles in zip(*(batch.column(name) for name in ("k", "n_ranked", "shingles"))):
+                n, first = len(shingles), n_ranked.as_py()
+                missing = n - -(-percent * n // 100) + 1 - first
+                if missing > 0:
+                    s = shingles.values.to_numpy()
+                    late = s[~_ranked(s.view(np.uint64))][:missing]
+                    rows += [(h, k.as_py(), first + i) for i, h in enumerate(late.tolist())]
             if rows:
                 h, k, place = zip(*rows)
                 yield pa.record_batch({"h": pa.array(h, pa.int64()), "k": pa.array(k, pa.int64()), "place": pa.array(place, pa.int64())})
     return run
 
 
-def _distinct_texts(words: int):
-    """Rows ``(k, packed)``: one compressed text for each distinct set of a task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        pack = zstandard.ZstdCompressor(1).compress
-        for block in blocks(batches, "text"):
-            keys = [set_key(s) if len(s) else None for s in shingle_sets(block.column("text"), words)]
-            rows = [i for i, k in enumerate(keys) if k is not None and not (k in seen or seen.add(k))]
-            packed = [pack(block.column("text")[i].as_buffer()) for i in rows]
-            yield pa.record_batch({"k": pa.array([keys[i] for i in rows], pa.int64()), "packed": pa.array(packed, pa.binary())})
-    return run
-
-
-def _sets(words: int):
-    """Rows ``(k, shingles)`` of compressed texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for k, packed in zip(batch.column("k").to_pylist(), batch.column("packed")):
-                [shingles] = shingle_sets(pa.array([unpack(packed.as_buffer()).decode()]), words)
-                yield pa.record_batch({"k": pa.array([k]), "shingles": pa.array([shingles.view(np.int64)], pa.list_(pa.int64()))})
-    return run
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose word n-gram sets are alike.
@@ -144,30 +117,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    members = source.mapInArrow(_keys(words), with_id(source, "n long, n_ranked long, k long")).checkpoint()
+    # The texts are read once; all that follows works on the sets found in them.
+    members = stored(source.mapInArrow(_keyed_sets(words), with_id(source, "n long, n_ranked long, k long, shingles array<long>")), "members")
     classes = (members.where("k IS NOT NULL").groupBy("k", "n", "n_ranked").agg(F.min("id").alias("first_id")))
-    texts = source.select("text")
+    sets = members.where("shingles IS NOT NULL").select("k", "n_ranked", "shingles")
 
-    prefixes = stored(_prefixes(texts, classes, words, percent), "prefixes")
-    links = _links(spark, texts, prefixes, words, percent)
+    prefixes = stored(_prefixes(sets, classes, percent), "prefixes")
+    links = _links(spark, sets.select("k", "shingles"), prefixes, percent)
     grouped = connected_components(links).withColumnRenamed("node", "k")
     named = classes.join(grouped, "k", "left").withColumn("component", F.coalesce("component", "k"))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_class = named.join(firsts, "component").select("k", "component_id")
-    return (members.join(by_class, "k", "left")
+    return (members.drop("shingles").join(by_class, "k", "left")
             .select("id", F.col("n").alias("n_shingles"),
                     F.when(F.col("k").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
-def _prefixes(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Rows ``(h, k, n, place)``: shingles of each class's prefix that another class may share."""
-    ranked = texts.mapInArrow(_ranked_shingles(words), "h long, k long")
+    ranked = sets.select("k", "shingles").mapInArrow(_ranked_shingles, "h long, k long")
     frequent = ranked.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
     shared = ranked.join(frequent, "h").repartition("k").dropDuplicates(["k", "h"])  # one exchange serves all that follows
     placed = shared.selectExpr("k", "h", "row_number() OVER (PARTITION BY k ORDER BY df, h) - 1 AS i",
                                "count(*) OVER (PARTITION BY k) AS m")
     sizes = classes.groupBy("k").agg(F.first("n").alias("n"), F.first("n_ranked").alias("n_ranked"))
-    late = texts.mapInArrow(_late_shingles(words, percent), "h long, k long, place long").distinct()
+    late = sets.mapInArrow(_late_shingles(percent), "h long, k long, place long").distinct()
     return (placed.join(sizes, "k").selectExpr("h", "k", "n", "n_ranked - m + i AS place")
             .unionByName(late.join(sizes, "k").select("h", "k", "n", "place"))
             .where(f"place <= n - ceil({percent} * n / 100)"))
@@ -179,14 +153,12 @@ def _possible(percent: int, a: str, b: str) -> str:
             f"{100 + percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {percent} * ({a}.n + {b}.n)")
 
 
-def _links(spark: SparkSession, texts: DataFrame, prefixes: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(spark: SparkSession, sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Verified pairs ``(a, b)`` of classes that connect whatever all links connect."""
     several = prefixes.groupBy("h").agg(F.count("*").alias("c")).where("c > 1").select("h")
     prefixes = stored(prefixes.join(several, "h"), "shared_prefixes")
     needed = prefixes.select("k").distinct()
-    sets = (texts.mapInArrow(_distinct_texts(words), "k long, packed binary").join(needed, "k", "left_semi")
-            .dropDuplicates(["k"]).mapInArrow(_sets(words), "k long, shingles array<long>"))
-    sets = stored(sets, "shingle_sets")
+    sets = stored(sets.join(needed, "k", "left_semi").dropDuplicates(["k"]), "shingle_sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(sets.withColumnsRenamed({"k": "a", "shingles": "sa"}), "a")
