@@ -105,7 +105,7 @@ def hot_trunk_share(spark: SparkSession, folder: str) -> DataFrame:
     """Ingress trunk groups ranked by their share of kept calls."""
     calls = folder_calls(spark, folder)
     per_trunk = calls.groupBy("i_tg_id").agg(F.count("*").alias("calls"))
-    total = calls.agg(F.count("*").alias("n"))
+    total = per_trunk.agg(F.sum("calls").alias("n"))
     shared = with_total(per_trunk, total, "_all").withColumn("share", F.col("calls") / F.col("_all"))
     ranked = with_ordinal(shared, [F.col("calls").desc(), F.col("i_tg_id").asc()], "rank_no")
     return ranked.select("i_tg_id", "calls", "share", F.col("rank_no").cast("int"))
@@ -164,7 +164,7 @@ def top_called_numbers_approx(spark: SparkSession, folder: str, min_share: float
     """
     calls = folder_calls(spark, folder)
     per_number = calls.groupBy("term_number").agg(F.count("*").alias("calls"))
-    total = calls.agg(F.count("*").alias("n"))
+    total = per_number.agg(F.sum("calls").alias("n"))
     return (with_total(per_number, total, "_n").where(F.col("calls") >= F.col("_n") * F.lit(min_share))
             .select("term_number", "calls"))
 
@@ -184,10 +184,10 @@ def sessionize_calls(calls: DataFrame, gap_micros: int = REDIAL_GAP_MICROS) -> D
     per number pair and reduced there (partial aggregation, so a hot pair is
     combined before the shuffle).  Only the earliest call of a bucket can
     open a session (any other has a predecessor less than one gap before
-    it), and it does exactly when the previous bucket is empty or ended more
-    than a gap earlier.  Session totals are sums of bucket totals, so the
-    calls are never joined back; the per-bucket table is bounded by time
-    span, not call volume.  Number pairs match null-safely.
+    it), and it does exactly when the bucket before it ended more than a gap
+    earlier.  Session totals are sums of bucket totals, so the calls are
+    never joined back; the per-bucket table is bounded by time span, not
+    call volume.  Number pairs match null-safely.
     """
     pair = ["orig_number", "term_number"]
     answered = F.col("call_status") == "S"
@@ -199,13 +199,10 @@ def sessionize_calls(calls: DataFrame, gap_micros: int = REDIAL_GAP_MICROS) -> D
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count("*").alias("_calls"),
         F.count_if(answered).alias("_answered"), F.max(last_key).alias("_last_key"),
         F.max_by(answered, last_key).alias("_last_answered"))
-    prev = buckets.select(*[F.col(c).alias(f"_p_{c}") for c in pair], (F.col("_b") + 1).alias("_p_b"),
-                          F.col("_last").alias("_prev_last"))
-    same = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in pair] + [F.col("_b") == F.col("_p_b")]
-    flagged = buckets.join(prev, same[0] & same[1] & same[2], "left").withColumn(
-        "_start", F.when(F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_micros),
-                         F.col("_first")))
-    in_order = Window.partitionBy(*pair).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    by_time = Window.partitionBy(*pair).orderBy("_b")
+    gap = F.col("_first") - F.lag("_last").over(by_time)
+    flagged = buckets.withColumn("_start", F.when(gap.isNull() | (gap > gap_micros), F.col("_first")))
+    in_order = by_time.rowsBetween(Window.unboundedPreceding, 0)
     sessions = flagged.withColumn("_session", F.last("_start", ignorenulls=True).over(in_order))
     return (sessions.groupBy(*pair, "_session")
             .agg(F.sum("_calls").alias("calls"), F.sum("_answered").alias("answered"),

@@ -1,6 +1,7 @@
 """Edge cases of the column functions and operators, on small hand-built inputs."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from switchboard.operators.geography import geography_keys, locate_calls
 from switchboard.operators.parse import parse_lines, parse_records
 from switchboard.operators.prefix import clean_prefix_keys, prefix_match
 from tests.lines import line, messages
+from tests.conftest import data
 
 EARLY_EVENTS = [
     ("", []),
@@ -294,3 +296,14 @@ def test_peak_concurrency_matches_brute_force(spark):
     got = {r[0]: (r[1], r[2]) for r in peak_concurrency(intervals, "cust_id")
            .select("cust_id", "peak_calls", F.unix_micros("peak_at")).collect()}
     assert got == want
+
+
+def test_top_called_numbers_hold_their_share(spark):
+    from switchboard.plans.records import top_called_numbers_approx
+
+    folder = data("sf0.001")
+    calls = Counter(row.term_number for row in folder_calls(spark, folder).select("term_number").collect())
+    want = {number: n for number, n in calls.items() if n >= 0.004 * calls.total()}
+    got = top_called_numbers_approx(spark, folder, min_share=0.004).collect()
+    assert 0 < len(want) < len(calls)
+    assert {row.term_number: row.calls for row in got} == want and len(got) == len(want)
