@@ -15,16 +15,20 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"),
+    ("AGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 )
 
-_NOTICE = r"(?i)licen[sc]e|permission is hereby granted|redistribution and use|redistribute it"
+_KEYWORD = r"(?i)licen[sc]e|permission|redistribut"
 _LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
-_WORDS = r"filter(split(lower({0}), '[^a-z0-9.-]+|[.-]+(?![a-z0-9])'), w -> w <> '')"
+_WORDS = r"filter(split(lower({0}), '[^a-z0-9.-]+|[.-]+(?![a-z0-9])|(?<![a-z0-9])[.-]+'), w -> w <> '')"
 
 
 def template_table(spark: SparkSession) -> DataFrame:
@@ -33,17 +37,39 @@ def template_table(spark: SparkSession) -> DataFrame:
 
 def _vectors(texts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per distinct word of each text, with its count ``tf``."""
-    return (texts.withColumn("words", F.expr(_WORDS.format("text")))
-            .select(*keys, F.explode("words").alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("tf")))
+    return texts.select(*keys, F.explode("words").alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("tf"))
+
+
+def _excerpts(files: DataFrame, shapes: DataFrame, longest: int, least: float) -> DataFrame:
+    """The word sequences that may be a notice: ``(path, words)``, each once per file.
+
+    These are the lines with a keyword, and all windows around a keyword that are as
+    long as a template.  A cosine is at most the norm of the part of the template
+    whose words occur, so a template without enough of them near the keyword has no
+    windows there.
+    """
+    spoken = files.where(F.col("text").rlike(_KEYWORD)).withColumn("words", F.expr(_WORDS.format("text")))
+    lines = f"transform(filter(split(text, '\n'), l -> l RLIKE '{_KEYWORD}'), l -> struct(-1 AS at, {_WORDS.format('l')} AS words))"
+    near = (f"transform(filter(sequence(0, size(words)), i -> get(words, i) RLIKE '{_KEYWORD}'), i -> struct(least(i, {longest - 1}) AS at, "
+            f"slice(words, greatest(i - {longest - 1}, 0) + 1, least(i, {longest - 1}) + {longest}) AS words))")
+    shared = "aggregate(t.parts, 0D, (sum, p) -> sum + CASE WHEN array_contains(words, p.term) THEN p.part ELSE 0D END)"
+    starts = "sequence(greatest(at - t.length + 1, 0), greatest(least(at, size(words) - t.length), 0))"
+    windows = (f"flatten(transform(filter(shapes, t -> {shared} >= {least * least - 1e-9}D), "
+               f"t -> transform({starts}, s -> slice(words, s + 1, t.length))))")
+    return (spoken.select("path", F.explode(F.expr(f"concat({lines}, {near})")).alias("piece")).select("path", "piece.*")
+            .crossJoin(F.broadcast(shapes)).select("path", F.explode(F.expr(f"CASE WHEN at < 0 THEN array(words) ELSE {windows} END")).alias("words"))
+            .distinct())
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, path_col: str = "path", text_col: str = "text", least: float = 0.7) -> DataFrame:
     """The licence of each file: ``(path, license, score, origin)``, one row per distinct path.
 
-    Every line that speaks of a licence or permission is compared with the
-    ``templates`` (license, text) by the cosine of their TF-IDF vectors; words that
-    no template has weigh as much as the rarest.  The best line of ``least`` or
-    more names the file's own licence (``origin`` is ``notice``).  A file without
+    Every line that speaks of a licence, permission or redistribution is compared
+    with the ``templates`` (license, text) by the cosine of their TF-IDF vectors, and
+    so are the words around each such keyword, across line breaks, in windows as long
+    as the templates.  Words that no template has weigh as much as the rarest.  The
+    best excerpt of ``least`` or more names the file's own licence (``origin`` is
+    ``notice``).  A file without
     one takes that of the closest directory at or above its own which has a
     licence file with a known licence (``origin`` is that directory, the top one
     being empty).  Otherwise licence, score and origin are null.
@@ -55,7 +81,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path_col: str = "path"
     """
     templates = templates.where("license IS NOT NULL AND text IS NOT NULL").distinct()
     n = templates.count()
-    terms = _vectors(templates.withColumn("template", F.sha2(F.concat_ws(" ", "license", "text"), 256)), ["template", "license"])
+    terms = _vectors(templates.select("license", F.sha2(F.concat_ws(" ", "license", "text"), 256).alias("template"), F.expr(_WORDS.format("text")).alias("words")),
+                     ["template", "license"])
     idf = terms.groupBy("term").agg(F.expr(f"1 + ln({n + 1}D / (1 + count(DISTINCT template))) AS idf"))
     weighted = terms.join(idf, "term")
     norms = weighted.groupBy("template").agg(F.expr("sqrt(sum(tf * idf * tf * idf)) AS norm"))
@@ -64,12 +91,15 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path_col: str = "path"
     known = sorted((row.template, row.license) for row in terms.select("template", "license").distinct().collect())
 
     files = files.select(F.col(path_col).cast("string").alias("path"), F.col(text_col).cast("string").alias("text")).where("path IS NOT NULL")
-    lines = (files.where(F.col("text").rlike(_NOTICE)).select("path", F.explode(F.split("text", "\n")).alias("text"))
-             .where(F.col("text").rlike(_NOTICE)).distinct())
-    vectors = _vectors(lines.withColumn("line", F.xxhash64("text")), ["path", "line"])
+    shapes = (weighted.join(norms, "template").groupBy("template")
+              .agg(F.expr("int(sum(tf)) AS length"), F.expr("collect_list(struct(term, pow(tf * idf / norm, 2) AS part)) AS parts"))
+              .agg(F.expr("collect_list(struct(length, parts)) AS shapes")))
+    longest = terms.groupBy("template").agg(F.sum("tf").alias("length")).agg(F.max("length")).first()[0] or 1
+    excerpts = _excerpts(files, shapes, longest, least)
+    vectors = _vectors(excerpts.withColumn("excerpt", F.xxhash64("words")), ["path", "excerpt"])
     rarest = f"(1 + ln({n + 1}D))"
     dots = [F.expr(f"sum(tf * idf * coalesce(weights['{template}'], 0)) AS t{i}") for i, (template, _) in enumerate(known)]
-    scored = vectors.join(F.broadcast(by_term), "term", "left").groupBy("path", "line").agg(
+    scored = vectors.join(F.broadcast(by_term), "term", "left").groupBy("path", "excerpt").agg(
         F.expr(f"sqrt(sum(pow(tf * coalesce(idf, {rarest}), 2))) AS norm"), *dots)
     entries = ", ".join(f"struct(coalesce(t{i}, 0D) / norm AS score, '{license}' AS license)" for i, (_, license) in enumerate(known))
     notices = (scored.select("path", F.expr(f"explode(array({entries})) AS best") if known else F.expr("explode(cast(array() AS array<struct<score: double, license: string>>)) AS best"))
