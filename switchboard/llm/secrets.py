@@ -15,13 +15,22 @@ _HINTS = {"assign": r"(?i)(?:passw(?:or)?d|secret|token|api_?key)[\"']?\x20*[:=]
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Character class, what a candidate must match to be in it, and the entropy in bits per
-# character that one of its windows must reach.  The first class that fits counts.
+# Character class, what a candidate must match to be in it, and what one of its windows must
+# reach: entropy in bits per character, and neighbours that words don't have.  The first
+# class that fits counts; strings without a letter are in none, as numbers alone aren't secrets.
+# About 99 % of random strings of ``WINDOW`` characters reach the limits of their class.
+# Words and identifiers often reach the entropy too, but rarely have that many odd neighbours.
 CLASSES = (
-    ("digits", r"^[0-9]+$", 9.0),  # never: numbers alone aren't secrets
-    ("hex", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
-    ("mixed", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.6),
-    ("single case", r"^(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z])", 3.8),
+    ("hex", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.8, 0),
+    ("mixed case", r"^(?=.*[a-z])(?=.*[A-Z])", 3.5, 6),
+    ("single case with digits", r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.3, 6),
+    ("single case", r"[A-Za-z]", 3.1, 6),
+)
+# Each letter with those that often follow it in words (English, German, French, Spanish).
+FOLLOWERS = (
+    "abcdfghiklmnpqrstuvyz baeiloruy caehiklortu dadeiorsu eabcdefghilmnpqrstuvx faefilortu gaehiknrsu haeiortuw "
+    "iabcdefglmnoprstvz jeou kel ladeilmoqstuy maeiopsu nacdefghiknoqstuv oabcdefgilmnoprstuvw paehiloprtuy qu "
+    "racdegikmnorstuy sabcefghiklmopqstuw tacehiorstuyz uabcefijlmnprstvx vaei waehior xcpt yapst zaeu"
 )
 # Random-looking strings that are public by nature.
 ALLOWED = (
@@ -32,6 +41,9 @@ ALLOWED = (
 )
 
 _BLOCK = 256
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+# A letter or digit that rarely comes after the one before it.
+_ODD = "(?i)" + "|".join(f"(?<={f[0]})[{''.join(c for c in _LETTERS if c not in f[1:])}0-9]" for f in FOLLOWERS.split()) + "|(?<=[0-9])[a-z]"
 
 
 def _literal(pattern: str) -> Column:
@@ -60,23 +72,28 @@ def _with_positions(docs: DataFrame, name: str, pattern: str, hint: str, group:
     return docs.withColumn(name, F.expr(spans)).drop("_match", "_value", "_gap", "_steps", "_blocks", "_bases", "_ends")
 
 
-def _peak_entropy(candidate: str) -> str:
-    """Highest entropy of any ``WINDOW`` neighbouring characters of an ASCII string.
+def _peak_entropy(candidate: str, odd: str) -> str:
+    """Highest entropy of any ``WINDOW`` neighbouring characters of an ASCII string with ``odd`` odd neighbours or more.
 
-    The window keeps a count per character and the sum of ``c * log2(c)``.  A step
-    changes two counts, hence two terms of the sum.
+    The window keeps a count per character, the sum of ``c * log2(c)`` and the number
+    of odd neighbours.  A step changes two counts, hence two terms of the sum.
+    Without such a window the result is negative.
     """
     term = lambda c: f"({c}) * log2(greatest({c}, 1))"
-    moved = "transform(w.counts, (c, k) -> c + int(k = codes[i]) - int(i >= {0} AND k = codes[i - {0}]))".format(WINDOW)
-    entering = f"w.counts[codes[i]] - int(i >= {WINDOW} AND codes[i] = codes[greatest(i - {WINDOW}, 0)])"
-    leaving = f"w.counts[codes[greatest(i - {WINDOW}, 0)]]"
+    moved = "transform(w.counts, (c, k) -> c + int(k = s.codes[i]) - int(i >= {0} AND k = s.codes[greatest(i - {0}, 0)]))".format(WINDOW)
+    entering = f"w.counts[s.codes[i]] - int(i >= {WINDOW} AND s.codes[i] = s.codes[greatest(i - {WINDOW}, 0)])"
+    leaving = f"w.counts[s.codes[greatest(i - {WINDOW}, 0)]]"
     total = (f"w.total + CASE WHEN i >= {WINDOW} THEN {term(leaving + ' - 1')} - {term(leaving)} ELSE 0D END"
              f" + {term(entering + ' + 1')} - {term(entering)}")
-    step = f"named_struct('counts', {moved}, 'total', {total}, 'least', w.least)"
-    kept = f"named_struct('counts', n.counts, 'total', n.total, 'least', CASE WHEN i >= {WINDOW - 1} THEN least(n.least, n.total) ELSE n.least END)"
-    walk = (f"aggregate(sequence(0, size(codes) - 1), named_struct('counts', array_repeat(0, 128), 'total', 0D, 'least', 1e9D), "
+    strange = f"w.odd + s.odd[i] - CASE WHEN i >= {WINDOW - 1} THEN s.odd[i - {WINDOW - 1}] ELSE 0 END"
+    step = f"named_struct('counts', {moved}, 'total', {total}, 'odd', {strange}, 'least', w.least)"
+    kept = (f"named_struct('counts', n.counts, 'total', n.total, 'odd', n.odd, "
+            f"'least', CASE WHEN i >= {WINDOW - 1} AND n.odd >= s.enough THEN least(n.least, n.total) ELSE n.least END)")
+    walk = (f"aggregate(sequence(0, size(s.codes) - 1), named_struct('counts', array_repeat(0, 128), 'total', 0D, 'odd', 0, 'least', 1e9D), "
             f"(w, i) -> element_at(transform(array({step}), n -> {kept}), 1), w -> log2({WINDOW}) - w.least / {WINDOW})")
-    return f"element_at(transform(array(transform(split({candidate}, '(?!$)'), c -> ascii(c))), codes -> {walk}), 1)"
+    string = (f"named_struct('codes', transform(split({candidate}, '(?!$)'), c -> ascii(c)), 'enough', {odd}, "
+              f"'odd', transform(split(regexp_replace({candidate}, '{_ODD}', '!'), '(?!$)'), c -> int(c = '!')))")
+    return f"element_at(transform(array({string}), s -> {walk}), 1)"
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
@@ -85,7 +102,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Spans are arrays of ``(start, rank, kind, end)`` in order of start and kind;
     positions count code points, the end is exclusive.  Base spans match a known
     format.  ``spans`` adds ``entropy``: strings of ``CANDIDATE`` in which some
-    window is more random than its character class allows, unless a pattern in
+    window is as random as keys of its character class are, unless a pattern in
     ``allowed`` matches them or a base span covers them.
 
     Null and empty texts have no spans.  Rows are handled one by one, so repeated
@@ -99,11 +116,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for rank, (kind, _, _, least) in enumerate(BASE_KINDS)]
     rows = rows.withColumn("base_spans", F.expr(f"array_sort(concat({', '.join(base)}))"))
     quoted = lambda pattern: "r'" + pattern + "'"
-    limit = "CASE " + " ".join(f"WHEN s.value RLIKE {quoted(p)} THEN {bits}D" for _, p, bits in CLASSES) + " ELSE 9D END"
+    by_class = lambda values: "CASE " + " ".join(f"WHEN v.value RLIKE {quoted(c[1])} THEN {value}" for c, value in zip(CLASSES, values)) + " END"
+    limit, odd = by_class(f"{c[2]}D" for c in CLASSES), by_class(c[3] for c in CLASSES)
     known = " OR ".join(f"s.value RLIKE {quoted(p)}" for p in allowed) or "false"
     rows = rows.withColumn("candidates", F.expr(
-        f"filter(candidates, s -> {limit} < 9 AND NOT ({known}) AND NOT exists(base_spans, b -> b.start <= s.start AND b.end >= s.end))"))
-    added = (f"transform(filter(candidates, s -> {_peak_entropy('s.value')} >= {limit}), "
+        f"filter(candidates, s -> s.value RLIKE '[A-Za-z]' AND NOT ({known}) AND NOT exists(base_spans, b -> b.start <= s.start AND b.end >= s.end))"))
+    added = (f"transform(filter(candidates, v -> {_peak_entropy('v.value', odd)} >= {limit}), "
              f"s -> struct(s.start AS start, {len(BASE_KINDS)} AS rank, 'entropy' AS kind, s.end AS end))")
     rows = rows.withColumn("spans", F.expr(f"CASE WHEN size(candidates) = 0 THEN base_spans ELSE array_sort(concat(base_spans, {added})) END"))
     return rows.select("id", "text", "base_spans", "spans")
