@@ -88,8 +88,8 @@ def _covered(words: Words, window: int, confirmed: np.ndarray) -> np.ndarray:
 
     Confirmed windows that follow each other form one phrase.  The phrases go into
     an automaton in which a character stands for a word; every text is then read
-    through it once.  Words are compared again where it reports a match, as two
-    may share a character.
+    through it once.  Two words may share a character, so each spelling keeps a
+    source for every phrase that has it, and matches are compared with these.
     """
     steps = np.zeros(len(words.hashes) + 1, np.int64)
     at, prints = words.windows(window)
@@ -101,15 +101,20 @@ def _covered(words: Words, window: int, confirmed: np.ndarray) -> np.ndarray:
     firsts, lasts = at[np.append(0, breaks)], at[np.append(breaks - 1, len(at) - 1)] + window
     letters = (words.hashes % np.uint64(1_000_000) + np.uint64(0x10000)).astype(np.uint32)
     spell = lambda a, b: letters[a:b].tobytes().decode("utf-32-le")
-    automaton = ahocorasick.Automaton()
+    same = lambda a, source, n: a == source or np.array_equal(words.hashes[a:a + n], words.hashes[source:source + n])
+    automaton, phrases = ahocorasick.Automaton(), {}
     for a, b in zip(firsts.tolist(), lasts.tolist()):
-        automaton.add_word(spell(a, b), (a, b - a))
+        sources = phrases.setdefault(spell(a, b), [])
+        if not any(same(a, source, b - a) for source in sources):
+            sources.append(a)
+    for spelled, sources in phrases.items():
+        automaton.add_word(spelled, (sources, len(spelled)))
     automaton.make_automaton()
     for i in np.unique(owner).tolist():
         begin, end = int(words.bounds[i]), int(words.bounds[i + 1])
-        for last, (source, n) in automaton.iter(spell(begin, end)):
+        for last, (sources, n) in automaton.iter(spell(begin, end)):
             a = begin + last + 1 - n
-            if a == source or np.array_equal(words.hashes[a:a + n], words.hashes[source:source + n]):
+            if any(same(a, source, n) for source in sources):
                 steps[a] += 1
                 steps[a + n] -= 1
     return np.cumsum(steps[:-1]) > 0
