@@ -32,12 +32,13 @@ def _identified(docs: DataFrame) -> DataFrame:
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; a missing ``lang`` is filled in.
 
-    Null texts and texts without a letter go.  If no row is labelled there is
-    nothing to learn from, and all documents stay as they are.
+    Null texts and texts without a letter go; no other text is rejected, as the
+    prediction only fills in a missing ``lang``.  If no row is labelled there is
+    nothing to learn from, and ``lang`` stays as it is.
     """
     network = language_model.train(language_model.sample_texts(docs, "text", "lang", TRAINING_TEXTS))
     if network is None:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_model.predict(_identified(docs), network, id_col="row").where("lang_pred <> 'und'")
     return judged.select("id.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -24,3 +24,9 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     assert kept["language"] == [1, 2, 3, 10, *range(10, 20)]
     assert kept["near duplicates"] == [1, 2, 3, *range(11, 20)]
     assert kept["benchmark"] == kept["tokens"] == [1, 3, *range(11, 20)]
+
+
+def test_texts_without_letters_go_even_if_no_document_has_a_language(spark):
+    rows = [(1, "words"), (2, None), (3, "1 2 !"), (4, "漢字"), (5, "")]
+    docs = spark.createDataFrame([(i, text, None) for i, text in rows], "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in pipeline.keep_languages(spark, docs, "").collect()) == [(1, "words", None), (4, "漢字", None)]
