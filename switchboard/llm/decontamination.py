@@ -39,6 +39,15 @@ class _Index:
         for i, own in enumerate(self.shingles):
             if len(own):
                 members.setdefault(_unit(int(first[i + 1] - first[i])), []).append(i)
+        self.short = {}  # by number of words: sorted fingerprints and their items
+        counts = cut.counts()
+        for size in range(1, words):
+            items = np.flatnonzero(counts == size)
+            if len(items):
+                own = cut.windows(size)
+                whole = own[1][np.searchsorted(own[0], cut.bounds[items])]
+                order = np.argsort(whole, kind="stable")
+                self.short[size] = whole[order], items[order]
         self.classes = {}
         for unit, items in sorted(members.items()):
             tables = []
@@ -87,7 +96,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Items go to the tasks in blocks of about ``ITEMS_PER_PASS``, with one pass over
     the documents each.  Null texts match nothing.  An item of fewer than ``words``
-    words has no shingle and is never found.  Repeated items count once, repeated
+    words is a single shingle of its own length, found wherever these words follow
+    each other.  Repeated items count once, repeated
     documents once per row; null ids are kept, other columns ignored.  Empty tables
     give an empty result.
     """
@@ -120,6 +130,11 @@ def _search(names: list, texts: list[str], words: int, percent: int, name_type:
                 shared = int(np.isin(own, prints[first[doc]:first[doc + 1]]).sum())
                 if 100 * shared >= percent * len(own):
                     rows.append((doc, item, len(own), shared))
+            for size, (values, items) in index.short.items():
+                at, prints = cut.windows(size)
+                held = np.isin(prints, values)
+                for doc, whole in sorted(set(zip(cut.owners(at[held]).tolist(), prints[held]))):
+                    rows.extend((doc, int(item), 1, 1) for item in items[np.searchsorted(values, whole):np.searchsorted(values, whole, "right")])
             if rows:
                 doc, item, size, shared = zip(*rows)
                 yield pa.record_batch({"id": block.column("id").take(pa.array(doc)), "item_id": pa.array([names[i] for i in item], name_type),
