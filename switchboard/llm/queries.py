@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from switchboard.llm import byte_bpe, language_model, line_quality, secrets
+from switchboard.llm.collocations import collocations
 from switchboard.llm.decontamination import find_items
 from switchboard.llm.jaccard_join import near_duplicates
+from switchboard.llm.main_text import extract_main_text
+from switchboard.llm.ranked_search import build_index, search
 from switchboard.llm.repeated_passages import remove_repeated_passages
 from switchboard.llm.url_rules import judge_urls
 from switchboard.llm.warc import read_archives, write_archives
@@ -86,3 +89,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates(_read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without menus, adverts and other boilerplate."""
+    pages = _read(spark, folder, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return extract_main_text(pages, id_col="page").select("id.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    index, n_docs = build_index(_read(spark, folder, "documents"))
+    return search(index, n_docs, _read(spark, folder, "benchmark")).withColumnRenamed("id", "doc_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_read(spark, folder, "documents"))

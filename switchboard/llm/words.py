@@ -22,8 +22,15 @@ _SEGMENT = 1 << 18  # bytes fingerprinted at a time, so temporaries stay in the
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _SPACES = (9, 10, 11, 12, 13, 32)
 
-_is_space = np.zeros(256, bool)
-_is_space[list(_SPACES)] = True
+
+def byte_set(values: Iterable[int]) -> np.ndarray:
+    """A table that tells for each byte whether it is one of ``values``."""
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+_is_space = byte_set(_SPACES)
 _byte_value = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _folded_value = _byte_value.copy()
 _folded_value[65:91] = _byte_value[97:123]
@@ -123,13 +130,16 @@ def fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_ca
     return mix(hashes)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Cut texts into words; ``fold_case`` makes fingerprints ignore the case of A-Z."""
+def split_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _is_space) -> Words:
+    """Cut texts into words; ``fold_case`` makes fingerprints ignore the case of A-Z.
+
+    ``between`` tells which bytes, all below 128, stand between words.
+    """
     data, offsets = text_buffers(texts)
     # A sentinel space after the last byte, and "a word may start here" marks at
     # text borders, so that words end with their text.
     space = np.ones(len(data) + 1, bool)
-    space[:-1] = _is_space[data]
+    space[:-1] = between[data]
     border = np.ones(len(data) + 1, bool)
     border[1:] = space[:-1]
     border[offsets] = True
