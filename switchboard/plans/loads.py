@@ -7,7 +7,7 @@ replaces what it wrote instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.timing import utc_date
@@ -24,6 +24,7 @@ from switchboard.sinks.fact_store import FactStore
 from switchboard.sinks.tables import archive_lines, read_archive, read_partitioned, write_partitions
 from switchboard.sources.dimensions import load_dimensions
 from switchboard.sources.tables import read_lines, read_table
+from switchboard.sources.topic import topic_dir
 
 FACT_SCHEMA = ("topic_partition int, msg_offset bigint, call_ts timestamp, geo_id int, cust_id int, "
                "vend_id int, cust_rel_id int, vend_rel_id int, route int, connect boolean, early_event boolean, "
@@ -86,22 +87,22 @@ def fact_load_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-def enriched_rows(attempts: DataFrame) -> DataFrame:
+def enriched_rows(attempts: DataFrame, *more: Column) -> DataFrame:
     return attempts.select(*MESSAGE_KEYS, *FACT_COLUMNS, "file_seq", "cdr_seq", "call_status", "i_tg_id",
                            "e_tg_id", "i_rel_cause", "e_rel_cause", destination().alias("destination"),
-                           utc_date("call_ts").alias("call_date"))
+                           utc_date("call_ts").alias("call_date"), *more)
 
 
 def enriched_table(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched attempt rows in a table partitioned by call date, rewritten idempotently."""
-    path = dataset_dir(spark, "enriched_table", folder) + "/table"
+    path = topic_dir(spark, "enriched_table", folder) + "/table"
     write_partitions(enriched_rows(folder_attempts(spark, folder)), path, "call_date")
     return read_partitioned(spark, path, FACT_SCHEMA + ", " + ENRICHED_EXTRA)
 
 
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line, unchanged, in text files partitioned by arrival date; read back."""
-    path = dataset_dir(spark, "raw_archive", folder) + "/archive"
+    path = topic_dir(spark, "raw_archive", folder) + "/archive"
     archive_lines(read_lines(spark, folder), path)
     return read_archive(spark, path)
 

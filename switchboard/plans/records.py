@@ -17,7 +17,9 @@ from switchboard.operators.calls import destination
 from switchboard.operators.lookups import sized_broadcast
 from switchboard.operators.ordinals import with_ordinal, with_total
 from switchboard.plans.core import MESSAGE_KEYS, add_delays_and_clock, folder_calls, kept_calls
+from switchboard.sinks.quarantine import Quarantine
 from switchboard.sources.tables import read_lines
+from switchboard.sources.topic import topic_dir
 
 RECORD_COLUMNS = (
     "topic_partition", "msg_offset", "cdr_seq", "file_seq", "call_status", "cpn", "cn", "dn",
@@ -32,8 +34,10 @@ def parse_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines the layout cannot parse, unchanged, with the first reason."""
-    return parse.parse_rejects(read_lines(spark, folder))
+    """Lines the layout cannot parse, unchanged, with the first reason: written to quarantine and read back."""
+    quarantine = Quarantine(spark, topic_dir(spark, "parse_rejects", folder))
+    quarantine.put(parse.parse_rejects(read_lines(spark, folder)), "all")
+    return quarantine.rejects()
 
 
 def select_input_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming queries over the message table read as a stream.
 
 Each function starts its query with an ``availableNow`` trigger (drain what
-is there, then stop), waits, and returns what the sink holds.  In a running
+is there, then stop), waits, and returns what the sink holds.  The next run over
+the same topic resumes from its checkpoint and adds only new messages.  In a running
 deployment the same ``start_*`` calls take a 60-second processing trigger.
 """
 
@@ -14,21 +15,22 @@ from switchboard.functions.timing import utc_date
 from switchboard.operators.metrics import windowed_asr
 from switchboard.plans.core import attempt_rows
 from switchboard.plans.loads import FACT_SCHEMA
-from switchboard.session import ensure_checkpoint_dir, run_dir
+from switchboard.session import ensure_checkpoint_dir
 from switchboard.sinks.fact_store import FactStore
 from switchboard.sinks.tables import read_written
 from switchboard.sources.dimensions import load_dimensions
 from switchboard.sources.tables import LINES_SCHEMA, read_table
-from switchboard.sources.topic import table_as_topic
+from switchboard.sources.topic import table_as_topic, topic_dir
+from switchboard.streaming.ingest import Stores, asr_table, merge_asr, read_asr, start_ingest
 from switchboard.streaming.jobs import (DEFAULT_LATENESS, Trigger, read_batches, read_upsert_log,
-                                        run_to_end, start_fact_load, start_fact_stream, start_upsert_log)
+                                        run_to_end, start_batches, start_fact_load, start_fact_stream, start_upsert_log)
 
 DRAIN = Trigger(available_now=True)
 
 
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Messages decoded from the stream, committed with checkpointed offsets."""
-    base = run_dir(spark, "stream_source")
+    base = topic_dir(spark, "stream_source", folder)
     query = (table_as_topic(spark, folder).writeStream.format("parquet")
              .option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/messages")
              .trigger(availableNow=True).start())
@@ -39,7 +41,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
 def cdr_fact_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The line-to-fact job on the stream; rows written exactly once per message."""
     ensure_checkpoint_dir(spark)
-    base = run_dir(spark, "cdr_fact_stream")
+    base = topic_dir(spark, "cdr_fact_stream", folder)
     dims = load_dimensions(spark, folder)
     run_to_end(start_fact_stream(table_as_topic(spark, folder), dims, f"{base}/facts", f"{base}/rejects",
                            f"{base}/checkpoint", DRAIN))
@@ -49,7 +51,7 @@ def cdr_fact_stream(spark: SparkSession, folder: str) -> DataFrame:
 def micro_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     """Facts streamed into the fact table per micro-batch with per-batch id ranges."""
     ensure_checkpoint_dir(spark)
-    base = run_dir(spark, "micro_batch_load")
+    base = topic_dir(spark, "micro_batch_load", folder)
     dims = load_dimensions(spark, folder)
     store = FactStore(spark, f"{base}/cdr_fact", base=read_table(spark, folder, "cdr_fact"))
     run_to_end(start_fact_load(table_as_topic(spark, folder), dims, store, f"{base}/checkpoint", DRAIN))
@@ -67,13 +69,23 @@ def _asr_stream(rows: DataFrame, party: str | list[str], cause: str, width: str
 
 
 def asr_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard table of vendor ASR per 15-minute window, upserted as windows change."""
-    base = run_dir(spark, "asr_feed")
-    agg = _asr_stream(_stream_attempts(spark, folder), "vend_id", "e_rel_cause")
-    run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
-    table = read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"], agg.schema)
-    return table.select("window_start", "window_end", "vend_id", "seizures", "answered", "excluded", "asr",
-                        "adjusted_asr")
+    """Dashboard table of vendor ASR: one row per 15-minute window and vendor after every batch.
+
+    Late records correct their window however late they are.
+    """
+    base = topic_dir(spark, "asr_feed", folder)
+    dims, table = load_dimensions(spark, folder), asr_table(spark, f"{base}/asr")
+    run_to_end(start_batches(table_as_topic(spark, folder), lambda batch, batch_id: merge_asr(table, attempt_rows(batch, dims), batch_id),
+                             f"{base}/checkpoint", DRAIN))
+    return read_asr(table)
+
+
+def live_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages into archive, quarantine, enriched table and current ASR; control totals per arrival date."""
+    base = topic_dir(spark, "live_ingest", folder)
+    stores = Stores(spark, f"{base}/stores")
+    run_to_end(start_ingest(table_as_topic(spark, folder), load_dimensions(spark, folder), stores, f"{base}/checkpoint", DRAIN))
+    return stores.control_totals()
 
 
 def both_sides(attempts: DataFrame) -> DataFrame:
@@ -97,7 +109,7 @@ def streaming_asr(spark: SparkSession, folder: str) -> DataFrame:
     One streaming query: each attempt is emitted once per side it counts on
     and a single windowed aggregation keyed by side and party keeps both.
     """
-    base = run_dir(spark, "streaming_asr")
+    base = topic_dir(spark, "streaming_asr", folder)
     agg = _asr_stream(both_sides(_stream_attempts(spark, folder)), ["side", "party_id"], "rel_cause")
     run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
     table = read_upsert_log(spark, f"{base}/log", ["side", "window_start", "party_id"], agg.schema)
@@ -107,7 +119,7 @@ def streaming_asr(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_asr(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor ASR over one-hour windows advancing every 15 minutes, from the stream."""
-    base = run_dir(spark, "sliding_asr")
+    base = topic_dir(spark, "sliding_asr", folder)
     agg = _asr_stream(_stream_attempts(spark, folder), "vend_id", "e_rel_cause", "1 hour", "15 minutes")
     run_to_end(start_upsert_log(agg, f"{base}/log", f"{base}/checkpoint", DRAIN))
     return read_upsert_log(spark, f"{base}/log", ["window_start", "vend_id"], agg.schema).select(
@@ -116,7 +128,7 @@ def sliding_asr(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_vendor_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Running answered minutes and attempts per vendor and day, from the stream."""
-    base = run_dir(spark, "streaming_vendor_minutes")
+    base = topic_dir(spark, "streaming_vendor_minutes", folder)
     rows = _stream_attempts(spark, folder).where(F.col("call_ts").isNotNull())
     answered = F.col("connect")
     agg = rows.groupBy(utc_date("call_ts").alias("call_date"), "vend_id").agg(

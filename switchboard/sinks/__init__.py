@@ -1 +1 @@
-"""Writers: the fact store, the enriched warehouse table, the raw archive and quarantine."""
+"""Writers: the fact store, the enriched warehouse table, the raw archive, quarantine and current counts."""

@@ -1,0 +1,43 @@
+"""A table of counts with one row per key, kept current while batches arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from switchboard.sinks.tables import read_written, write_partitions
+
+
+class CurrentCounts:
+    """Counts per key, partitioned by day.
+
+    Each batch first stores its own counts, a few rows per key, in a partition of its
+    own.  Then the days it touched are summed up anew and replace their partition of
+    the current table; other days are not read or written.  A batch that is repeated
+    replaces its counts, so nothing is added twice, and a write cut short is made good by
+    the next one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: str, counts: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = StructType.fromDDL(keys).names
+        self.counts = StructType.fromDDL(counts).names
+        self.schema = f"{keys}, {counts}, day date"
+
+    def merge(self, rows: DataFrame, day: Column, batch_id: int) -> None:
+        """Add the counts of one batch; ``rows`` has one row per key."""
+        parts = f"{self.path}/parts"
+        own = rows.select(*self.keys, *self.counts, day.alias("day"), F.lit(batch_id).alias("batch"))
+        (own.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(parts))
+        stored = read_written(self.spark, parts, self.schema + ", batch int")
+        days = [row["day"] for row in stored.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+        if days:
+            summed = (stored.where(F.col("day").isin(days)).groupBy("day", *self.keys)
+                      .agg(*(F.sum(name).alias(name) for name in self.counts)))
+            write_partitions(summed, f"{self.path}/current", "day")
+
+    def read(self) -> DataFrame:
+        return read_written(self.spark, f"{self.path}/current", self.schema).select(*self.keys, *self.counts)

@@ -11,8 +11,12 @@ from switchboard.functions.timing import utc_date
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``; other partitions stay untouched.
+
+    Rows are brought together by partition first, large ones over several files, so
+    that not every task writes a small file to every partition.
+    """
+    (df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).format(fmt).save(path))
 
 
@@ -42,7 +46,7 @@ def archive_lines(lines: DataFrame, path: str) -> None:
     """
     escaped = F.replace(F.replace("line", F.lit(_ESCAPE), F.lit(_ESCAPE + "e")), F.lit("\n"), F.lit(_ESCAPE + "n"))
     out = lines.select(utc_date("msg_ts").alias("ingest_date"), escaped.alias("line"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", F.col("ingest_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("lineSep", ARCHIVE_LINE_SEP).partitionBy("ingest_date").text(path))
 
 
@@ -50,8 +54,3 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     stored = read_written(spark, path, "line string, ingest_date date", "text", lineSep=ARCHIVE_LINE_SEP)
     plain = F.replace(F.replace("line", F.lit(_ESCAPE + "n"), F.lit("\n")), F.lit(_ESCAPE + "e"), F.lit(_ESCAPE))
     return stored.select("ingest_date", plain.alias("line"))
-
-
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected lines with their reason for repair and replay."""
-    rejects.write.mode("append").parquet(path)

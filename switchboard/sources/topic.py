@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.session import dataset_dir
 from switchboard.sources.tables import LINES_SCHEMA
 
 MESSAGE_COLUMNS = ("topic_partition", "msg_offset", "msg_key", "msg_ts", "line")
@@ -81,3 +82,15 @@ def table_as_topic(spark: SparkSession, folder: str, table: str = "cdr_lines",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder's message table, and no other, read as a stream, standing in for the topic."""
     return read_message_files(spark, f"{folder.rstrip('/')}/{{{table}}}.parquet", max_files_per_trigger)
+
+
+def topic_dir(spark: SparkSession, job: str, folder: str, table: str = "cdr_lines") -> str:
+    """The folder of a job's stores and checkpoint for one topic, the same on every run.
+
+    A run thus resumes where the last one ended.  The topic is known by its first
+    file: later files continue it, while a table written anew is another topic.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(f"{folder.rstrip('/')}/{table}.parquet"))
+    first = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+    return dataset_dir(spark, job, f"{folder.rstrip('/')} {tuple(first) if first else ''}")

@@ -9,6 +9,7 @@ row lands once.  Windowed aggregates use a watermark on the event clock and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+def start_batches(lines: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Hand every micro-batch and its id to ``process``; after a failure it gets the same batch again."""
+    return trigger.apply(lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)).start()
+
+
 def start_fact_stream(lines: DataFrame, dims: Dimensions, facts_path: str, rejects_path: str,
                       checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Run the line-to-fact job on a message stream, exactly once per row.
