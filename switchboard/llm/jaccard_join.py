@@ -6,15 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from switchboard.llm.components import connected_components
 from switchboard.llm.words import blocks, mix, split_words, stored, with_id
 from switchboard.session import ensure_checkpoint_dir
 
-# Two shingles in seven are ranked by how often they occur, and the others come after
-# in hash order.  That covers most prefixes at a similarity of 75 % or more.
-RANKED_SEVENTHS = 2
+# Shingles are counted in this many buckets by their hash; a set's rarest ones come first.
+COUNT_BUCKETS = 1 << 20
+SET_PARTS = 256  # parts of the hash range whose sizes bound how much two sets share
 LEADER_ROUNDS = 2
 
 
@@ -37,58 +38,72 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def _ranked(shingles: np.ndarray) -> np.ndarray:
-    return shingles % np.uint64(7) < RANKED_SEVENTHS
-
-
 def set_key(shingles: np.ndarray) -> int:
     """One fingerprint for a whole set; equal sets, and only they, share it."""
     return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _keyed_sets(words: int):
-    """Rows ``(id, n, n_ranked, k, shingles)``; a set is written with the first text of a task that has it."""
+def _bucket_counts(words: int):
+    """Rows ``(bucket, n)``: shingles of a task's texts per bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_BUCKETS, np.int64)
+        for block in blocks(batches, "text"):
+            for shingles in shingle_sets(block.column("text"), words):
+                np.add.at(counts, shingles % np.uint64(COUNT_BUCKETS), 1)
+        filled = np.flatnonzero(counts)
+        yield pa.record_batch({"bucket": pa.array(filled.astype(np.int32)), "n": pa.array(counts[filled])})
+    return run
+
+
+def _part_sizes(shingles: np.ndarray) -> bytes:
+    """How many shingles of a set lie in each part of the hash range; empty if a size passes a byte."""
+    sizes = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SET_PARTS)
+    return sizes.astype(np.uint8).tobytes() if sizes.max() < 256 else b""
+
+
+def _keyed_sets(words: int, percent: int, rarity: np.ndarray):
+    """Rows ``(id, n, k, prefix, parts, text)``; the last three come with the first text of a task that has the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        pack = zstandard.ZstdCompressor(1).compress
         for block in blocks(batches, "text"):
             sets = list(shingle_sets(block.column("text"), words))
             keys = [set_key(s) if len(s) else None for s in sets]
             fresh = [k is not None and not (k in seen or seen.add(k)) for k in keys]
+            prefixes = [s[np.lexsort((s, rarity[s % np.uint64(COUNT_BUCKETS)]))[:len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64) if new else None
+                        for s, new in zip(sets, fresh)]
             yield pa.record_batch({
                 "id": block.column("id"),
                 "n": pa.array([len(s) for s in sets], pa.int64()),
-                "n_ranked": pa.array([int(_ranked(s).sum()) for s in sets], pa.int64()),
                 "k": pa.array(keys, pa.int64()),
-                "shingles": pa.array([s.view(np.int64) if new else None for s, new in zip(sets, fresh)], pa.list_(pa.int64())),
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                "parts": pa.array([_part_sizes(s) if new else None for s, new in zip(sets, fresh)], pa.binary()),
+                "text": pa.array([pack(text.as_buffer()) if new else None for text, new in zip(block.column("text"), fresh)], pa.binary()),
             })
     return run
 
 
-def _ranked_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``(h, k)``: the ranked shingles of sets ``(k, shingles)``."""
-    for batch in batches:
-        shingles = batch.column("shingles")
-        h = shingles.flatten().to_numpy()
-        ranked = _ranked(h.view(np.uint64))
-        k = np.repeat(batch.column("k").to_numpy(), shingles.value_lengths().to_numpy())
-        yield pa.record_batch({"h": pa.array(h[ranked]), "k": pa.array(k[ranked])})
-
+def _verified(words: int, percent: int):
+    """Rows ``(a, b, alike)`` for pairs of classes ``(a, b, na, nb, pa, pb, ta, tb)``.
 
-def _late_shingles(percent: int):
-    """Rows ``(h, k, place)``: what short prefixes need beyond the ranked shingles."""
+    Pairs whose part sizes leave too little room for common shingles are rejected
+    first; the sets of the others are made from their texts and compared.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            rows = []
-            for k, n_ranked, shingles in zip(*(batch.column(name) for name in ("k", "n_ranked", "shingles"))):
-                n, first = len(shingles), n_ranked.as_py()
-                missing = n - -(-percent * n // 100) + 1 - first
-                if missing > 0:
-                    s = shingles.values.to_numpy()
-                    late = s[~_ranked(s.view(np.uint64))][:missing]
-                    rows += [(h, k.as_py(), first + i) for i, h in enumerate(late.tolist())]
-            if rows:
-                h, k, place = zip(*rows)
-                yield pa.record_batch({"h": pa.array(h, pa.int64()), "k": pa.array(k, pa.int64()), "place": pa.array(place, pa.int64())})
+            needed = -(-percent * (batch.column("na").to_numpy() + batch.column("nb").to_numpy()) // (100 + percent))
+            alike = np.ones(batch.num_rows, bool)
+            for i, (x, y) in enumerate(zip(batch.column("pa").to_pylist(), batch.column("pb").to_pylist())):
+                alike[i] = not (x and y) or int(np.minimum(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)).sum()) >= needed[i]
+            left = np.flatnonzero(alike)
+            for first in range(0, len(left), 128):
+                rows = left[first:first + 128]
+                texts = [unpack(batch.column(name)[i].as_buffer()) for i in rows.tolist() for name in ("ta", "tb")]
+                sets = list(shingle_sets(pa.array(texts, pa.binary()).cast(pa.string()), words))
+                for i, x, y in zip(rows, sets[::2], sets[1::2]):
+                    alike[i] = len(np.intersect1d(x, y, assume_unique=True)) >= needed[i]
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "alike": pa.array(alike)})
     return run
 
 
@@ -101,9 +116,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable through links.
 
     Equal sets are one class from the start, so copies cost nothing.  Each class
-    sorts its shingles rarest first; only a prefix can hold the first shingle it
-    shares with a partner, so classes are joined on prefix shingles, under length
-    and position bounds, and each pair is verified once on its whole sets.  A
+    sorts its shingles rarest first, by counts that cover all documents; only a prefix
+    can hold the first shingle it shares with a partner, so classes are joined on
+    prefix shingles, under length and position bounds.  Each pair is judged once:
+    by the sizes of the parts of both sets, and then on the whole sets.  A
     group of thousands of near copies would still pair up with itself: members
     are therefore first compared with one leader per shingle, twice, and only those
     that stay apart from a shingle's main component are joined with all others.
@@ -117,56 +133,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    # The texts are read once; all that follows works on the sets found in them.
-    members = stored(source.mapInArrow(_keyed_sets(words), with_id(source, "n long, n_ranked long, k long, shingles array<long>")), "members")
-    classes = (members.where("k IS NOT NULL").groupBy("k", "n", "n_ranked").agg(F.min("id").alias("first_id")))
-    sets = members.where("shingles IS NOT NULL").select("k", "n_ranked", "shingles")
-
-    prefixes = stored(_prefixes(sets, classes, percent), "prefixes")
-    links = _links(spark, sets.select("k", "shingles"), prefixes, percent)
+    counts = source.select("text").mapInArrow(_bucket_counts(words), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(COUNT_BUCKETS, np.int64)
+    rarity[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    # All that follows works on the classes found here.
+    members = stored(source.mapInArrow(_keyed_sets(words, percent, rarity), with_id(
+        source, "n long, k long, prefix array<long>, parts binary, text binary")), "members")
+    classes = members.where("k IS NOT NULL").groupBy("k").agg(F.min("id").alias("first_id"))
+    links = _links(spark, members.where("prefix IS NOT NULL"), words, percent)
     grouped = connected_components(links).withColumnRenamed("node", "k")
     named = classes.join(grouped, "k", "left").withColumn("component", F.coalesce("component", "k"))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_class = named.join(firsts, "component").select("k", "component_id")
-    return (members.drop("shingles").join(by_class, "k", "left")
+    return (members.select("id", "n", "k").join(by_class, "k", "left")
             .select("id", F.col("n").alias("n_shingles"),
                     F.when(F.col("k").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
-def _prefixes(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Rows ``(h, k, n, place)``: shingles of each class's prefix that another class may share."""
-    ranked = sets.select("k", "shingles").mapInArrow(_ranked_shingles, "h long, k long")
-    frequent = ranked.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
-    shared = ranked.join(frequent, "h").repartition("k").dropDuplicates(["k", "h"])  # one exchange serves all that follows
-    placed = shared.selectExpr("k", "h", "row_number() OVER (PARTITION BY k ORDER BY df, h) - 1 AS i",
-                               "count(*) OVER (PARTITION BY k) AS m")
-    sizes = classes.groupBy("k").agg(F.first("n").alias("n"), F.first("n_ranked").alias("n_ranked"))
-    late = sets.mapInArrow(_late_shingles(percent), "h long, k long, place long").distinct()
-    return (placed.join(sizes, "k").selectExpr("h", "k", "n", "n_ranked - m + i AS place")
-            .unionByName(late.join(sizes, "k").select("h", "k", "n", "place"))
-            .where(f"place <= n - ceil({percent} * n / 100)"))
-
-
 def _possible(percent: int, a: str, b: str) -> str:
     """Length and position bounds on a pair whose first common shingle this is."""
     return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND "
             f"{100 + percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {percent} * ({a}.n + {b}.n)")
 
 
-def _links(spark: SparkSession, sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+def _links(spark: SparkSession, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified pairs ``(a, b)`` of classes that connect whatever all links connect."""
-    several = prefixes.groupBy("h").agg(F.count("*").alias("c")).where("c > 1").select("h")
-    prefixes = stored(prefixes.join(several, "h"), "shared_prefixes")
-    needed = prefixes.select("k").distinct()
-    sets = stored(sets.join(needed, "k", "left_semi").dropDuplicates(["k"]), "shingle_sets")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(sets.withColumnsRenamed({"k": "a", "shingles": "sa"}), "a")
-                .join(sets.withColumnsRenamed({"k": "b", "shingles": "sb"}), "b")
-                .withColumn("common", F.size(F.array_intersect("sa", "sb"))))
-        return both.where(f"{100 + percent} * common >= {percent} * (size(sa) + size(sb))").select("a", "b")
-
-    links = spark.createDataFrame([], "a long, b long")
+    prefixes = sets.select("k", "n", F.posexplode("prefix").alias("place", "h"))
+    several = prefixes.groupBy("h").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low < high").select("h")
+    prefixes = stored(prefixes.join(several, "h").select("h", "k", "n", "place").distinct(), "shared_prefixes")
+    texts = stored(sets.join(prefixes.select("k").distinct(), "k", "left_semi").dropDuplicates(["k"]).select("k", "n", "parts", "text"), "class_texts")
+
+    def judged(pairs: DataFrame) -> DataFrame:
+        both = (pairs.join(texts.toDF("a", "na", "pa", "ta"), "a").join(texts.toDF("b", "nb", "pb", "tb"), "b"))
+        return both.mapInArrow(_verified(words, percent), "a long, b long, alike boolean")
+
+    tried = spark.createDataFrame([], "a long, b long, alike boolean")
     labelled = prefixes.withColumn("component", F.col("k"))
     for turn in range(LEADER_ROUNDS + 1):
         # A shingle's main component holds most of its classes; another of them leads each time.
@@ -180,7 +181,8 @@ def _links(spark: SparkSession, sets: DataFrame, prefixes: DataFrame, percent: i
             apart = (apart.select("h", "x.k", "x.n", "x.place", "x.component").alias("x")
                      .join(labelled.alias("y"), "h").where("x.component <> y.component"))
         pairs = apart.where(_possible(percent, "x", "y")).selectExpr("least(x.k, y.k) AS a", "greatest(x.k, y.k) AS b").distinct()
-        links = links.unionByName(verified(pairs)).checkpoint()
+        tried = tried.unionByName(stored(judged(pairs.join(tried, ["a", "b"], "left_anti")), "judged_pairs"))
+        links = tried.where("alike").select("a", "b")
         if turn < LEADER_ROUNDS:
             components = connected_components(links).withColumnRenamed("node", "k")
             labelled = (prefixes.join(components, "k", "left")
