@@ -14,6 +14,8 @@ from switchboard.llm.words import Words, blocks, fingerprints, mix, split_words,
 SYMBOLS = b"#*$%&|<>"
 FEATURES = ("always", "symbols per character", "capitals per letter", "digits per character", "words up to 20",
             "mean word length up to 12", "ends like a sentence", "repeats an earlier line", "repeated words")
+SEQUENCE = 64     # lines that the field is trained on together
+HASH_GROUPS = 64  # groups of labelled ids that are ranked on their own first
 
 
 def _table(members: bytes) -> np.ndarray:
@@ -131,24 +133,30 @@ class LineModel:
         return labels
 
 
-def train(samples: list[tuple[str, int]], steps: int = 150, rate: float = 0.2) -> LineModel | None:
+def train(samples: list[tuple[str, int]], steps: int = 250, rate: float = 0.2) -> LineModel | None:
     """Fit the field to ``(text, quality)`` pairs, by gradient ascent on the likelihood.
 
-    Lines have no labels of their own: those of a good text count as content,
-    those of a bad one as boilerplate.  None without any line, or with one class.
+    Lines of a good text count as content and those of a bad one as boilerplate.  The
+    texts are joined in random order and cut into sequences of lines, so the field
+    sees both labels, and changes between them, in one sequence; all lines of all
+    samples take part.  None without any line, or with one class.
     """
     samples = sorted((text, int(quality)) for text, quality in samples if text)
     lines = measure(pa.array([text for text, _ in samples], pa.string()))
-    length = np.diff(lines.bounds)
-    keep = np.flatnonzero(length > 0)
-    target = np.array([quality for _, quality in samples], np.int64)[keep]
-    if not len(keep) or target.min() == target.max():
+    length, good = np.diff(lines.bounds), np.array([quality for _, quality in samples], np.int64)
+    n_lines = np.bincount(good, length, 2)
+    if not n_lines.all():
         return None
-    longest = int(min(length.max(), 64))  # longer texts teach by their first stretch of lines
-    at = np.minimum(lines.bounds[:-1][keep][:, None] + np.arange(longest), len(lines.size) - 1)
-    inside = np.arange(longest) < length[keep][:, None]
-    x = lines.features[at] * inside[..., None]
-    weight = np.where(target == 1, 0.5 / (target == 1).sum(), 0.5 / (target == 0).sum())  # both classes count the same
+    # Texts of the quality with fewer lines are repeated until both labels are about equally common.
+    order = np.repeat(np.arange(len(samples)), np.rint(n_lines.max() / n_lines).astype(np.int64)[good])
+    order = np.random.default_rng(7).permutation(order)
+    at = np.concatenate([np.arange(lines.bounds[i], lines.bounds[i + 1]) for i in order])
+    quality = np.repeat(good[order], length[order])
+    inside = (np.arange(-(-len(at) // SEQUENCE) * SEQUENCE) < len(at)).reshape(-1, SEQUENCE)
+    filled = lambda values: np.append(values, np.zeros(inside.size - len(values), np.int64)).reshape(inside.shape)
+    x, target = lines.features[filled(at)] * inside[..., None], filled(quality)
+    follows = inside[:, 1:]
+    wanted = np.array([[((target[:, :-1] == a) & (target[:, 1:] == b) & follows).sum() for b in (0, 1)] for a in (0, 1)]) / inside.sum()
     model = LineModel(np.zeros(x.shape[2]), np.zeros((2, 2)))
     theta = [model.emission, model.transition]
     mean, square = [np.zeros_like(p) for p in theta], [np.zeros_like(p) for p in theta]
@@ -156,20 +164,17 @@ def train(samples: list[tuple[str, int]], steps: int = 150, rate: float = 0.2) -
         scores = np.stack((np.zeros(x.shape[:2]), x @ model.emission), 2)
         ahead, back = np.zeros_like(scores), np.zeros_like(scores)
         ahead[:, 0] = scores[:, 0]
-        for t in range(1, longest):
+        for t in range(1, SEQUENCE):
             new = np.logaddexp.reduce(ahead[:, t - 1, :, None] + model.transition, 1) + scores[:, t]
             ahead[:, t] = np.where(inside[:, t, None], new, ahead[:, t - 1])
-        for t in range(longest - 2, -1, -1):
+        for t in range(SEQUENCE - 2, -1, -1):
             new = np.logaddexp.reduce(model.transition + (scores[:, t + 1] + back[:, t + 1])[:, None], 2)
             back[:, t] = np.where(inside[:, t + 1, None], new, 0)
         total = np.logaddexp.reduce(ahead[:, -1], 1)[:, None]
         content = np.exp(ahead[..., 1] + back[..., 1] - total) * inside
-        pairs = np.exp(ahead[:, :-1, :, None] + model.transition + (scores + back)[:, 1:, None] - total[..., None, None]) * inside[:, 1:, None, None]
-        wanted = np.zeros((2, 2))
-        for label in (0, 1):
-            wanted[label, label] = (weight * (length[keep].clip(max=longest) - 1))[target == label].sum()
-        slopes = (np.einsum("ntf,nt,n->f", x, target[:, None] * inside - content, weight) - 0.01 * model.emission,
-                  wanted - np.einsum("ntab,n->ab", pairs, weight) - 0.01 * model.transition)
+        pairs = np.exp(ahead[:, :-1, :, None] + model.transition + (scores + back)[:, 1:, None] - total[..., None, None]) * follows[..., None, None]
+        slopes = (np.einsum("ntf,nt->f", x, target - content) / inside.sum() - 0.00005 * model.emission,
+                  wanted - pairs.sum((0, 1)) / inside.sum() - 0.00005 * model.transition)
         for p, g, m, s in zip(theta, slopes, mean, square):  # Adam
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
@@ -184,9 +189,13 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int, id_col:
     Texts over ``longest`` characters are left out of training, to bound the sample.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(quality_col).cast("int").alias("quality")).where("quality IN (0, 1)").distinct()
-    chosen = known.selectExpr("id", "quality", "row_number() OVER (PARTITION BY quality ORDER BY xxhash64(id)) AS place").where(f"place <= {2 * per_class}")
+    known = known.withColumn("h", F.xxhash64("id"))
+    rank = "row_number() OVER (PARTITION BY quality, {} ORDER BY h, id) AS place"
+    lowest = known.selectExpr("*", rank.format(f"pmod(h, {HASH_GROUPS})")).where(f"place <= {2 * per_class}").drop("place")
+    chosen = lowest.selectExpr("id", "quality", rank.format("0")).where(f"place <= {2 * per_class}").drop("place")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(f"length(text) BETWEEN 1 AND {longest}")
-    found = texts.join(chosen, "id").selectExpr("text", "quality", "row_number() OVER (PARTITION BY quality ORDER BY xxhash64(id), text) AS place")
+    found = texts.join(F.broadcast(chosen), "id").selectExpr(  # at most four ids per text wanted of a class
+        "text", "quality", "row_number() OVER (PARTITION BY quality ORDER BY xxhash64(id), text) AS place")
     return [(row.text, row.quality) for row in found.where(f"place <= {per_class}").collect()]
 
 
