@@ -15,7 +15,7 @@ from switchboard.session import ensure_checkpoint_dir
 
 # Shingles are counted in this many buckets by their hash; a set's rarest ones come first.
 COUNT_BUCKETS = 1 << 20
-SET_PARTS = 256  # parts of the hash range whose sizes bound how much two sets share
+BITMAP_WORDS = 4  # 64-bit words of the bitmap that bounds how much two sets share
 LEADER_ROUNDS = 2
 
 
@@ -55,14 +55,16 @@ def _bucket_counts(words: int):
     return run
 
 
-def _part_sizes(shingles: np.ndarray) -> bytes:
-    """How many shingles of a set lie in each part of the hash range; empty if a size passes a byte."""
-    sizes = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SET_PARTS)
-    return sizes.astype(np.uint8).tobytes() if sizes.max() < 256 else b""
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per shingle, by its hash.  Bits that two sets do not share stem from as many shingles, at least."""
+    bits = np.zeros(BITMAP_WORDS, np.uint64)
+    place = (shingles >> np.uint64(40)) % np.uint64(64 * BITMAP_WORDS)
+    np.bitwise_or.at(bits, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
+    return bits.view(np.int64)
 
 
 def _keyed_sets(words: int, percent: int, rarity: np.ndarray):
-    """Rows ``(id, n, k, prefix, parts, text)``; the last three come with the first text of a task that has the set."""
+    """Rows ``(id, n, k, prefix, bits, text)``; the last three come with the first text of a task that has the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         pack = zstandard.ZstdCompressor(1).compress
@@ -77,33 +79,23 @@ def _keyed_sets(words: int, percent: int, rarity: np.ndarray):
                 "n": pa.array([len(s) for s in sets], pa.int64()),
                 "k": pa.array(keys, pa.int64()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-                "parts": pa.array([_part_sizes(s) if new else None for s, new in zip(sets, fresh)], pa.binary()),
+                "bits": pa.array([_bitmap(s) if new else None for s, new in zip(sets, fresh)], pa.list_(pa.int64())),
                 "text": pa.array([pack(text.as_buffer()) if new else None for text, new in zip(block.column("text"), fresh)], pa.binary()),
             })
     return run
 
 
 def _verified(words: int, percent: int):
-    """Rows ``(a, b, alike)`` for pairs of classes ``(a, b, na, nb, pa, pb, ta, tb)``.
-
-    Pairs whose part sizes leave too little room for common shingles are rejected
-    first; the sets of the others are made from their texts and compared.
-    """
+    """Rows ``(a, b, alike)`` for pairs of classes ``(a, b, text_a, text_b)``, from the whole sets of both."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            needed = -(-percent * (batch.column("na").to_numpy() + batch.column("nb").to_numpy()) // (100 + percent))
-            alike = np.ones(batch.num_rows, bool)
-            for i, (x, y) in enumerate(zip(batch.column("pa").to_pylist(), batch.column("pb").to_pylist())):
-                alike[i] = not (x and y) or int(np.minimum(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)).sum()) >= needed[i]
-            left = np.flatnonzero(alike)
-            for first in range(0, len(left), 128):
-                rows = left[first:first + 128]
-                texts = [unpack(batch.column(name)[i].as_buffer()) for i in rows.tolist() for name in ("ta", "tb")]
+            for first in range(0, batch.num_rows, 128):
+                part = batch.slice(first, 128)
+                texts = [unpack(text.as_buffer()) for pair in zip(part.column("text_a"), part.column("text_b")) for text in pair]
                 sets = list(shingle_sets(pa.array(texts, pa.binary()).cast(pa.string()), words))
-                for i, x, y in zip(rows, sets[::2], sets[1::2]):
-                    alike[i] = len(np.intersect1d(x, y, assume_unique=True)) >= needed[i]
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "alike": pa.array(alike)})
+                alike = [(100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= percent * (len(x) + len(y)) for x, y in zip(sets[::2], sets[1::2])]
+                yield pa.record_batch({"a": part.column("a"), "b": part.column("b"), "alike": pa.array(alike, pa.bool_())})
     return run
 
 
@@ -118,8 +110,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal sets are one class from the start, so copies cost nothing.  Each class
     sorts its shingles rarest first, by counts that cover all documents; only a prefix
     can hold the first shingle it shares with a partner, so classes are joined on
-    prefix shingles, under length and position bounds.  Each pair is judged once:
-    by the sizes of the parts of both sets, and then on the whole sets.  A
+    prefix shingles, under length and position bounds and a bound on what bitmaps of
+    the whole sets leave in common.  Each pair is verified once.  A
     group of thousands of near copies would still pair up with itself: members
     are therefore first compared with one leader per shingle, twice, and only those
     that stay apart from a shingle's main component are joined with all others.
@@ -138,7 +130,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rarity[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     # All that follows works on the classes found here.
     members = stored(source.mapInArrow(_keyed_sets(words, percent, rarity), with_id(
-        source, "n long, k long, prefix array<long>, parts binary, text binary")), "members")
+        source, "n long, k long, prefix array<long>, bits array<long>, text binary")), "members")
     classes = members.where("k IS NOT NULL").groupBy("k").agg(F.min("id").alias("first_id"))
     links = _links(spark, members.where("prefix IS NOT NULL"), words, percent)
     grouped = connected_components(links).withColumnRenamed("node", "k")
@@ -151,40 +143,46 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _possible(percent: int, a: str, b: str) -> str:
-    """Length and position bounds on a pair whose first common shingle this is."""
+    """Bounds on a pair whose first common shingle this is: by length, by position, and by differing bits if known."""
+    differing = " + ".join(f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(BITMAP_WORDS))
     return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND "
-            f"{100 + percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {percent} * ({a}.n + {b}.n)")
+            f"{100 + percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {percent} * ({a}.n + {b}.n) AND "
+            f"coalesce({100 + percent} * ({differing}) <= {100 - percent} * ({a}.n + {b}.n), true)")
 
 
 def _links(spark: SparkSession, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified pairs ``(a, b)`` of classes that connect whatever all links connect."""
-    prefixes = sets.select("k", "n", F.posexplode("prefix").alias("place", "h"))
-    several = prefixes.groupBy("h").agg(F.min("k").alias("low"), F.max("k").alias("high")).where("low < high").select("h")
+    # Both uses of the prefixes read the same columns, so that one exchange serves them.
+    prefixes = sets.select("k", "n", F.posexplode("prefix").alias("place", "h")).repartition("h")
+    several = (prefixes.groupBy("h").agg(F.min("k").alias("low"), F.max("k").alias("high"), F.max("n").alias("n"), F.max("place").alias("place"))
+               .where("low < high AND n > 0 AND place >= 0").select("h"))
     prefixes = stored(prefixes.join(several, "h").select("h", "k", "n", "place").distinct(), "shared_prefixes")
-    texts = stored(sets.join(prefixes.select("k").distinct(), "k", "left_semi").dropDuplicates(["k"]).select("k", "n", "parts", "text"), "class_texts")
+    texts = stored(sets.join(prefixes.select("k").distinct(), "k", "left_semi").dropDuplicates(["k"]).select("k", "bits", "text"), "class_texts")
 
     def judged(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(texts.toDF("a", "na", "pa", "ta"), "a").join(texts.toDF("b", "nb", "pb", "tb"), "b"))
+        packed = texts.select("k", "text")
+        both = pairs.join(packed.toDF("a", "text_a"), "a").join(packed.toDF("b", "text_b"), "b")
         return both.mapInArrow(_verified(words, percent), "a long, b long, alike boolean")
 
     tried = spark.createDataFrame([], "a long, b long, alike boolean")
-    labelled = prefixes.withColumn("component", F.col("k"))
+    labelled = prefixes.withColumns({"component": F.col("k"), "bits": F.lit(None).cast("array<long>")})  # bitmaps come with the components
     for turn in range(LEADER_ROUNDS + 1):
-        # A shingle's main component holds most of its classes; another of them leads each time.
+        # A shingle's main component holds most of its classes; another of them leads each time.  While all
+        # are apart, the one with the fewest rarer shingles leads: the least edited of many copies.
         leaders = (labelled.groupBy("h", "component")
-                   .agg(F.count("*").alias("size"), F.expr(f"min_by(struct(k, n, place), xxhash64(k, {turn}))").alias("l"))
+                   .agg(F.count("*").alias("size"), F.expr(f"min_by(struct(k, n, place, bits), xxhash64(k, {turn}))").alias("l"))
                    .groupBy("h").agg(F.count("*").alias("components"),
-                                     F.expr("max_by(struct(l.k, l.n, l.place, component), struct(size, xxhash64(component)))").alias("l"))
+                                     F.expr("max_by(struct(l.k, l.n, l.place, l.bits, component), struct(size, -l.place, xxhash64(component)))").alias("l"))
                    .where("components > 1").select("h", "l.*"))
         apart = labelled.alias("x").join(leaders.alias("y"), "h").where("x.component <> y.component")
         if turn == LEADER_ROUNDS:
-            apart = (apart.select("h", "x.k", "x.n", "x.place", "x.component").alias("x")
+            apart = (apart.select("h", "x.k", "x.n", "x.place", "x.bits", "x.component").alias("x")
                      .join(labelled.alias("y"), "h").where("x.component <> y.component"))
         pairs = apart.where(_possible(percent, "x", "y")).selectExpr("least(x.k, y.k) AS a", "greatest(x.k, y.k) AS b").distinct()
         tried = tried.unionByName(stored(judged(pairs.join(tried, ["a", "b"], "left_anti")), "judged_pairs"))
         links = tried.where("alike").select("a", "b")
         if turn < LEADER_ROUNDS:
             components = connected_components(links).withColumnRenamed("node", "k")
-            labelled = (prefixes.join(components, "k", "left")
-                        .withColumn("component", F.coalesce("component", "k")).checkpoint())
+            named = texts.join(components, "k", "left").select("k", F.coalesce("component", "k").alias("component"), "bits")
+            labelled = stored(prefixes.join(named, "k"), "labelled_prefixes")
     return links
