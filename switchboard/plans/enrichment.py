@@ -141,7 +141,7 @@ def _map_conflicts(dim: DataFrame, name: str, key: str, value: str) -> DataFrame
 
 
 def _geo_conflicts(rows: DataFrame, name: str, key: str) -> DataFrame:
-    usable = rows.where(F.col(key).isNotNull() & (F.trim(F.col(key)) != F.lit("")))
+    usable = rows.where(F.col(key).rlike(r"\S"))
     return (usable.groupBy(F.col(key).alias("key_text"))
             .agg(F.count_distinct("geo_id").alias("distinct_values")).withColumn("dim", F.lit(name)))
 

@@ -1,4 +1,4 @@
-"""Margins, failovers, trunk capacity, missing and repaired records against brute force on small tables.
+"""Margins, failovers, trunk capacity, key conflicts, missing and repaired records against brute force on small tables.
 
 All records, prices and trunks here are made up for the tests.
 """
@@ -12,6 +12,7 @@ import pytest
 from switchboard.operators.as_of import as_of_join
 from switchboard.operators.gaps import number_gaps
 from switchboard.plans import routing
+from switchboard.plans.enrichment import dimension_key_conflicts
 from switchboard.plans.loads import cdr_fact_batch
 from tests.compare import rows_of
 from tests.lines import line, messages
@@ -125,3 +126,10 @@ def test_repaired_lines_are_replayed_once(spark, save):
     quarantine = routing.Quarantine(spark, f"{routing.topic_dir(spark, 'replay_repaired_lines', folder)}/quarantine")
     assert sorted(r.msg_offset for r in quarantine.open_lines().collect()) == [3, 4, 6]
     assert quarantine.rejects().count() == 6
+
+
+def test_key_conflicts_leave_out_white_space(spark, save):
+    places = [(i, code, None, None, None, "x") for i, code in enumerate(["\t", "\t", " ", " ", "49", "49", "44", None, None])]
+    places += [(i, "1", "\t", 1.0, 2.0, "x") for i in (20, 21)]
+    folder = save([line()], geography_dim=(places, "geo_id int, dial_code string, npanxx string, lat double, lon double, geo_name string"))
+    assert [tuple(r) for r in dimension_key_conflicts(spark, folder).collect()] == [("geo_international", "49", 2, 4)]
