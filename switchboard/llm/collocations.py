@@ -21,6 +21,7 @@ _lower[65:91] += 32
 MAX_WORDS = 4
 SHARDS = 4
 SHARD_SCHEMA = "lang string, text binary"
+STEP_SCHEMA = "gram long, n_words int, f long"
 COUNTS_SCHEMA = "lang string, phrase string, n_words int, f long"
 TABLE_BYTES = 1 << 17, 1 << 25  # least and greatest size of a table of frequent phrases
 RANK_GROUPS = 64                # parts of a language that are ranked on their own first
@@ -57,23 +58,26 @@ def _spelled(words: Words, at: np.ndarray, n: int) -> pa.Array:
     return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(text))
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, list[np.ndarray]]]:
+    """Blocks of texts with their words, the piece of text that each word is in, and the phrases that begin at it."""
+    for block in blocks(unpack_texts(batches), "text", 8 << 20):
+        words = split_words(block.column("text"), fold_case=True, between=_between_words)
+        if len(words.starts):
+            text = np.repeat(np.arange(block.num_rows), words.counts())
+            yield block, words, np.cumsum(_ends_piece[words.data])[words.starts] + text, _grams(words, block.column("lang"))
+
+
 def _scanned(known: np.ndarray | None, done: np.ndarray | None, with_words: bool):
-    """Rows of ``COUNTS_SCHEMA``: how often each phrase under count occurs in some texts.
+    """Rows of ``STEP_SCHEMA``: how often each phrase under count occurs in some texts.
 
     A phrase is under count once both phrases of one word less are ``known``, unless
     they were so a whole cycle ago (``done``).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(unpack_texts(batches), "text", 8 << 20):
-            words = split_words(block.column("text"), fold_case=True, between=_between_words)
-            if not len(words.starts):
-                continue
-            text = np.repeat(np.arange(block.num_rows), words.counts())
-            piece = np.cumsum(_ends_piece[words.data])[words.starts] + text
-            grams = _grams(words, block.column("lang"))
+        for block, words, piece, grams in _split(batches):
             for n in range(1, MAX_WORDS + 1):
                 if n == 1:
-                    wanted = np.arange(len(words.starts) if with_words else 0)
+                    under_count = grams[0][:len(words.starts) if with_words else 0]
                 elif known is None or len(words.starts) < n:
                     break
                 else:
@@ -82,35 +86,50 @@ def _scanned(known: np.ndarray | None, done: np.ndarray | None, with_words: bool
                     if done is not None:
                         before = _holds(done, grams[n - 2])
                         ready &= ~(before[:-1] & before[1:])
-                    wanted = np.flatnonzero(ready)
-                if len(wanted):
-                    _, first, f = np.unique(grams[n - 1][wanted], return_index=True, return_counts=True)
-                    at = wanted[first]
-                    yield pa.record_batch({"lang": block.column("lang").take(pa.array(text[at])), "phrase": _spelled(words, at, n),
-                                           "n_words": pa.array(np.full(len(at), n, np.int32)), "f": pa.array(f)})
+                    under_count = grams[n - 1][ready]
+                if len(under_count):
+                    gram, f = np.unique(under_count, return_counts=True)
+                    yield pa.record_batch({"gram": pa.array(gram.view(np.int64)), "n_words": pa.array(np.full(len(gram), n, np.int32)), "f": pa.array(f)})
     return run
 
 
-def _table_parts(size: int):
-    """Rows ``(at, bits)``: the parts of a table of ``size`` words of bits that some phrases set."""
+def _spelled_counts(frequent: np.ndarray):
+    """Rows of ``COUNTS_SCHEMA``: the phrases that a table holds, spelled out, and all words of each text as phrase ''."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.uint64)
-        for batch in batches:
-            words = split_words(batch.column("phrase"), fold_case=True, between=_between_words)
-            grams = _grams(words, batch.column("lang"))
-            for n in range(1, MAX_WORDS + 1):
-                own = grams[n - 1][words.bounds[:-1][words.counts() == n]]
-                np.bitwise_or.at(table, (own >> np.uint64(6)) & np.uint64(size - 1), np.uint64(1) << (own & np.uint64(63)))
-        at = np.flatnonzero(table)
-        yield pa.record_batch({"at": pa.array(at), "bits": pa.array(table[at].view(np.int64))})
+        for block, words, piece, grams in _split(batches):
+            langs = block.column("lang")
+            sizes = pa.table({"lang": langs, "f": pa.array(words.counts())}).group_by("lang").aggregate([("f", "sum")])
+            yield pa.record_batch({"lang": sizes["lang"].combine_chunks(), "phrase": pa.array([""] * len(sizes)),
+                                   "n_words": pa.array(np.zeros(len(sizes), np.int32)), "f": sizes["f_sum"].combine_chunks()})
+            for n in range(1, min(MAX_WORDS, len(words.starts)) + 1):
+                at = np.flatnonzero(_holds(frequent, grams[n - 1]) & (piece[:len(piece) - n + 1] == piece[n - 1:]))
+                if len(at):
+                    _, first, f = np.unique(grams[n - 1][at], return_index=True, return_counts=True)
+                    at = at[first]
+                    yield pa.record_batch({"lang": langs.take(pa.array(words.owners(at))), "phrase": _spelled(words, at, n),
+                                           "n_words": pa.array(np.full(len(at), n, np.int32)), "f": pa.array(f)})
     return run
 
 
+def _table_size(phrases: int) -> int:
+    """Words of bits in a table with two bytes for each of some phrases, within ``TABLE_BYTES``."""
+    return 1 << (min(max(2 * phrases, TABLE_BYTES[0]), TABLE_BYTES[1]) // 8 - 1).bit_length()
+
+
+def _add_phrases(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
+    """A copy of a table of bits that also holds ``phrases``, known by their ``gram``."""
+    parts = phrases.groupBy(F.expr(f"shiftrightunsigned(gram, 6) & {len(table) - 1}L").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(gram & 63 AS int)))").alias("bits")).toArrow()
+    table = table.copy()
+    table[parts["at"].to_numpy()] |= parts["bits"].to_numpy().view(np.uint64)
+    return table
+
+
 def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """Count the phrases of up to four words, per language: rows ``(lang, phrase, n_words, f)``.
 
-    The counts of phrases that occur at least ``least`` times, and of all single words,
-    are complete; rarer phrases may be missing or short.
+    The counts of phrases that occur at least ``least`` times are exact; of rarer ones
+    only some are there.  All words of a language count as the phrase ``''`` of no words.
 
     The texts are dealt over four shards, which are scanned in turn, round and round.
     Words are counted from the start.  A longer phrase joins in as soon as both phrases
@@ -119,6 +138,9 @@ def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
     overall reaches that share in one shard at least, so none is missed.  What is known
     to be frequent goes to the tasks as a table of bits, of 32 MB at most; the counts
     themselves stay distributed.
+
+    All this counts fingerprints.  One more scan spells out the phrases found frequent
+    and counts them as texts, so phrases with equal fingerprints do not mix.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrases")
     source = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
@@ -130,21 +152,19 @@ def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
         if step >= SHARDS and np.array_equal(known, np.zeros_like(known) if done is None else done):
             break  # every phrase has completed its cycle
         shard = read_written(spark, f"{folder}/shards/shard={step % SHARDS}", SHARD_SCHEMA)
-        counts = shard.mapInArrow(_scanned(known, done, with_words=step < SHARDS), COUNTS_SCHEMA)
         path = f"{folder}/counts/step={step}"
-        counts.groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f")).write.parquet(path)
-        counted = spark.read.schema(COUNTS_SCHEMA).parquet(path)
-        if known is None:  # two bytes for each word of the first shard
-            size = min(max(2 * counted.count(), TABLE_BYTES[0]), TABLE_BYTES[1])
-            known = np.zeros(1 << (size // 8 - 1).bit_length(), np.uint64)
-        parts = (counted.where(f"f >= {share} AND n_words < {MAX_WORDS}").select("lang", "phrase").mapInArrow(_table_parts(len(known)), "at long, bits long")
-                 .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
-        known = known.copy()
-        known[parts["at"].to_numpy()] |= parts["bits"].to_numpy().view(np.uint64)
-        tables.append(known)
+        (shard.mapInArrow(_scanned(known, done, with_words=step < SHARDS), STEP_SCHEMA)
+         .groupBy("gram", "n_words").agg(F.sum("f").alias("f")).write.parquet(path))
+        counted = spark.read.schema(STEP_SCHEMA).parquet(path)
+        if known is None:
+            known = np.zeros(_table_size(counted.count()), np.uint64)
+        tables.append(_add_phrases(known, counted.where(f"f >= {share} AND n_words < {MAX_WORDS}")))
         step += 1
-    steps = spark.read.schema(COUNTS_SCHEMA).parquet(*(f"{folder}/counts/step={i}" for i in range(step)))
-    return steps.groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f"))
+    steps = spark.read.schema(STEP_SCHEMA).parquet(*(f"{folder}/counts/step={i}" for i in range(step)))
+    frequent = stored(steps.groupBy("gram").agg(F.sum("f").alias("f")).where(f"f >= {least}").select("gram"), "frequent_phrases")
+    table = _add_phrases(np.zeros(_table_size(2 * frequent.count()), np.uint64), frequent)
+    texts = read_written(spark, f"{folder}/shards", SHARD_SCHEMA + ", shard long").drop("shard")
+    return texts.mapInArrow(_spelled_counts(table), COUNTS_SCHEMA).groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f"))
 
 
 def collocations(docs: DataFrame, least: int = 30, per_language: int = 2000, covered_percent: int = 80,
@@ -163,9 +183,9 @@ def collocations(docs: DataFrame, least: int = 30, per_language: int = 2000, cov
     language without frequent phrases, and an empty table, give no rows.  Other
     columns are ignored.
     """
-    counts = stored(count_phrases(docs, least, lang_col, text_col).where(f"f >= {least} OR n_words = 1"), "phrase_counts")
-    sizes = counts.where("n_words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = counts.where(f"f >= {least}")
+    counts = stored(count_phrases(docs, least, lang_col, text_col).where(f"f >= {least} OR n_words = 0"), "phrase_counts")
+    sizes = counts.where("n_words = 0").select("lang", F.col("f").alias("n"))
+    frequent = counts.where(f"f >= {least} AND n_words > 0")
     cuts = frequent.where("n_words > 1").selectExpr("lang", "phrase", "f AS a", "n_words", "explode(sequence(1, n_words - 1)) AS k").selectExpr(
         "lang", "phrase", "a", "k", "substring_index(phrase, ' ', k) AS first_part", "substring_index(phrase, ' ', k - n_words) AS rest")
     parts = frequent.select("lang", "phrase", "f")
