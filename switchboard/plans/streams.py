@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.functions.timing import utc_date
+from switchboard.operators.lookups import lookup, reduce_map
 from switchboard.operators.metrics import windowed_asr
 from switchboard.plans.core import attempt_rows
 from switchboard.plans.loads import FACT_SCHEMA
@@ -22,8 +23,10 @@ from switchboard.sources.dimensions import load_dimensions
 from switchboard.sources.tables import LINES_SCHEMA, read_table
 from switchboard.sources.topic import table_as_topic, topic_dir
 from switchboard.streaming.ingest import Stores, asr_table, merge_asr, read_asr, start_ingest
-from switchboard.streaming.jobs import (DEFAULT_LATENESS, Trigger, read_batches, read_upsert_log,
-                                        run_to_end, start_batches, start_fact_load, start_fact_stream, start_upsert_log)
+from switchboard.streaming.invoices import invoice_table, read_invoices, start_invoices
+from switchboard.streaming.jobs import (DEFAULT_LATENESS, Trigger, read_batches, read_upsert_log, run_to_end, start_batches,
+                                        start_fact_load, start_fact_stream, start_upsert_log, write_batch)
+from switchboard.streaming.setups import MATCH_SCHEMA, SETUP_SCHEMA, match_setups
 
 DRAIN = Trigger(available_now=True)
 
@@ -88,6 +91,24 @@ def live_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stores.control_totals()
 
 
+def live_customer_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """What to charge each customer for the calls whose records arrived on a day, late ones included."""
+    base = topic_dir(spark, "live_customer_invoices", folder)
+    table = invoice_table(spark, f"{base}/invoices", read_table(spark, folder, "rate_dim"))
+    run_to_end(start_invoices(table_as_topic(spark, folder), load_dimensions(spark, folder), table, f"{base}/checkpoint", DRAIN))
+    return read_invoices(table)
+
+
+def live_setup_match(spark: SparkSession, folder: str) -> DataFrame:
+    """How far into a call each vendor was tried, and how the call ended, as setups and records arrive."""
+    base = topic_dir(spark, "live_setup_match", folder, "cdr_lines", "setup_trace")
+    matches = match_setups(table_as_topic(spark, folder), table_as_topic(spark, folder, "setup_trace", schema=SETUP_SCHEMA))
+    run_to_end(start_batches(matches, lambda batch, batch_id: write_batch(batch, f"{base}/matches", batch_id), f"{base}/checkpoint", DRAIN))
+    vendors = reduce_map(read_table(spark, folder, "vendor_dim"), "vendor_trunk_id", "vend_id")
+    return lookup(read_batches(spark, f"{base}/matches", MATCH_SCHEMA), "vendor_trunk_id", vendors, "vend_id").select(
+        "file_seq", "cdr_seq", "attempt_no", "call_status", "i_iam_t", "vendor_trunk_id", "vend_id", "setup_ts", "wait_ms")
+
+
 def both_sides(attempts: DataFrame) -> DataFrame:
     """Each attempt as a vendor-side row, and each call's final attempt also as a customer-side row.
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from switchboard.session import dataset_dir
 from switchboard.sources.tables import LINES_SCHEMA
 
-MESSAGE_COLUMNS = ("topic_partition", "msg_offset", "msg_key", "msg_ts", "line")
-
 
 def kafka_options(servers: str, topic: str, group: str | None = None,
                   max_offsets_per_trigger: int | None = 1_000_000,
@@ -59,14 +57,14 @@ def read_topic(spark: SparkSession, servers: str, topic: str, group: str | None
 
 
 def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                       max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
-    """Streaming messages from Parquet files already holding the decoded columns.
+                       max_bytes_per_trigger: int = 16 << 30, schema: str = LINES_SCHEMA) -> DataFrame:
+    """Streaming messages from Parquet files already holding the decoded columns, those of ``schema``.
 
     ``path`` is a folder or a file glob; each file is picked up once, in
     order of modification time.  A micro-batch takes new files up to
     ``max_bytes_per_trigger``, or ``max_files_per_trigger`` of them if that is set.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
@@ -75,22 +73,25 @@ def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: in
         parts = path.split("/")
         fixed = next(i for i, part in enumerate(parts) if any(ch in part for ch in "*?[{"))
         reader = reader.option("basePath", "/".join(parts[:fixed]) or "/")
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    return reader.parquet(path)
 
 
 def table_as_topic(spark: SparkSession, folder: str, table: str = "cdr_lines",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, schema: str = LINES_SCHEMA) -> DataFrame:
     """A folder's message table, and no other, read as a stream, standing in for the topic."""
-    return read_message_files(spark, f"{folder.rstrip('/')}/{{{table}}}.parquet", max_files_per_trigger)
+    return read_message_files(spark, f"{folder.rstrip('/')}/{{{table}}}.parquet", max_files_per_trigger, schema=schema)
 
 
-def topic_dir(spark: SparkSession, job: str, folder: str, table: str = "cdr_lines") -> str:
-    """The folder of a job's stores and checkpoint for one topic, the same on every run.
+def topic_dir(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
+    """The folder of a job's stores and checkpoint for one topic (``cdr_lines``) or several, the same on every run.
 
-    A run thus resumes where the last one ended.  The topic is known by its first
+    A run thus resumes where the last one ended.  A topic is known by its first
     file: later files continue it, while a table written anew is another topic.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-             .load(f"{folder.rstrip('/')}/{table}.parquet"))
-    first = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
-    return dataset_dir(spark, job, f"{folder.rstrip('/')} {tuple(first) if first else ''}")
+    def first_file(table: str) -> str:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                 .load(f"{folder.rstrip('/')}/{table}.parquet"))
+        first = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+        return str(tuple(first)) if first else ""
+
+    return dataset_dir(spark, job, " ".join([folder.rstrip("/"), *map(first_file, tables or ("cdr_lines",))]))

@@ -13,7 +13,7 @@ from switchboard.operators.metrics import asr_ratios, windowed_asr
 from switchboard.operators.parse import compact_parsed, parse_lines, rejects_of
 from switchboard.plans.core import MESSAGE_KEYS, attempts_from_calls, enrich_calls, kept_calls_of
 from switchboard.plans.loads import ENRICHED_EXTRA, FACT_SCHEMA, enriched_rows
-from switchboard.sinks.current_counts import CurrentCounts
+from switchboard.sinks.current import CurrentCounts
 from switchboard.sinks.quarantine import REJECT_SCHEMA
 from switchboard.sinks.tables import archive_lines, read_archive, read_written, write_partitions
 from switchboard.sources.dimensions import Dimensions

@@ -47,7 +47,8 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a micro-batch gave in its own partition, replacing what the same batch wrote before."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
@@ -70,8 +71,8 @@ def start_fact_stream(lines: DataFrame, dims: Dimensions, facts_path: str, rejec
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(fact_projection(attempt_rows(batch, dims)), facts_path, batch_id)
-            _write_batch(parse_rejects(batch), rejects_path, batch_id)
+            write_batch(fact_projection(attempt_rows(batch, dims)), facts_path, batch_id)
+            write_batch(parse_rejects(batch), rejects_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -99,7 +100,7 @@ def start_fact_load(lines: DataFrame, dims: Dimensions, store: FactStore, checkp
 def start_upsert_log(aggregates: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Append each micro-batch's changed aggregate rows to a log partitioned by batch id."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
+        write_batch(batch, path, batch_id)
 
     writer = (aggregates.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint))

@@ -29,3 +29,21 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(work / "checkpoints"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def save(spark, tmp_path_factory):
+    """Writes a folder of tables from messages and other rows, all made up."""
+    from tests.lines import messages
+
+    def run(texts, **tables):
+        folder = tmp_path_factory.mktemp("tables")
+        known = {"geography_dim": ([(5, "1", "214555", 1.0, 2.0, "x")], "geo_id int, dial_code string, npanxx string, lat double, lon double, geo_name string"),
+                 "customer_dim": ([(1001, 11, "c")], "customer_trunk_id int, cust_id int, trunk_name string"),
+                 "vendor_dim": ([(2001, 21, "v"), (2002, 22, "w"), (None, 23, "n")], "vendor_trunk_id int, vend_id int, trunk_name string"),
+                 "release_code_dim": ([(16, 1, "q850")], "release_code_number int, rel_code_id int, code_family string"), **tables}
+        (messages(spark, texts) if isinstance(texts, list) else texts).write.parquet(f"{folder}/cdr_lines.parquet")
+        for name, (rows, schema) in known.items():
+            spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+        return str(folder)
+    return run

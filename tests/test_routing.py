@@ -7,35 +7,17 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-import pytest
-
 from switchboard.operators.as_of import as_of_join
 from switchboard.operators.gaps import number_gaps
 from switchboard.plans import routing
 from switchboard.plans.enrichment import dimension_key_conflicts
 from switchboard.plans.loads import cdr_fact_batch
 from tests.compare import rows_of
-from tests.lines import line, messages
+from tests.lines import line
 
 DAY = dt.date(2025, 11, 1)
 
 
-@pytest.fixture(scope="module")
-def save(spark, tmp_path_factory):
-    """Writes a folder of tables from messages and other rows."""
-    def run(texts, **tables):
-        folder = tmp_path_factory.mktemp("tables")
-        known = {"geography_dim": ([(5, "1", "214555", 1.0, 2.0, "x")], "geo_id int, dial_code string, npanxx string, lat double, lon double, geo_name string"),
-                 "customer_dim": ([(1001, 11, "c")], "customer_trunk_id int, cust_id int, trunk_name string"),
-                 "vendor_dim": ([(2001, 21, "v"), (2002, 22, "w"), (None, 23, "n")], "vendor_trunk_id int, vend_id int, trunk_name string"),
-                 "release_code_dim": ([(16, 1, "q850")], "release_code_number int, rel_code_id int, code_family string"), **tables}
-        messages(spark, texts).write.parquet(f"{folder}/cdr_lines.parquet")
-        for name, (rows, schema) in known.items():
-            spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
-        return str(folder)
-    return run
-
-
 def test_as_of_join_takes_the_latest_valid_row(spark):
     rng = random.Random(1)
     day = lambda n: DAY + dt.timedelta(n)
