@@ -19,6 +19,13 @@ from switchboard.llm.jaccard_join import near_duplicates
 from switchboard.llm.queries import TRAINING_TEXTS
 from switchboard.session import run_dir
 
+BATCH_BYTES = "4m"  # of rows handed to Python at a time
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches by size: executors hold each several times over, outside the Java heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def _identity() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("print"))
@@ -36,11 +43,14 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     prediction only fills in a missing ``lang``.  If no row is labelled there is
     nothing to learn from, and ``lang`` stays as it is.
     """
+    _bound_batches(spark)
     network = language_model.train(language_model.sample_texts(docs, "text", "lang", TRAINING_TEXTS))
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language_model.predict(_identified(docs), network, id_col="row").where("lang_pred <> 'und'")
-    return judged.select("id.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    rows = docs.select(F.struct(*(name for name in docs.columns if name != "text")).alias("rest"), "text")
+    judged = language_model.predict(rows, network, id_col="rest", keep_text=True).where("lang_pred <> 'und'")
+    text = F.col("text").cast(docs.schema["text"].dataType).alias("text")
+    return judged.select("id.*", text, "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,6 +58,7 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Repeated rows are one document.  Documents without words have no duplicates.
     """
+    _bound_batches(spark)
     first = near_duplicates(_identified(docs), id_col="id").where("id <=> component_id").select("id").distinct()
     kept = _identified(docs).join(first, "id", "left_semi").dropDuplicates(["id"])
     return kept.select("row.*")
@@ -55,6 +66,7 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark; null texts hold none."""
+    _bound_batches(spark)
     held = find_items(_identified(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="id").select("id").distinct()
     return _identified(docs).join(held, "id", "left_anti").select("row.*")
 
@@ -71,6 +83,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as token ids: ``(doc_id, n_tokens, token_ids)``; null texts have none."""
+    _bound_batches(spark)
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return byte_bpe.encode(docs, ranks).select(F.col("id").alias("doc_id"), F.size("token_ids").alias("n_tokens"), "token_ids")
 

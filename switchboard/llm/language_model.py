@@ -158,8 +158,8 @@ def sample_texts(labelled: DataFrame, text_col: str, label_col: str, per_label:
     return [(row.text, row.label) for row in rows]
 
 
-def predict(docs: DataFrame, network: Network | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Label whole texts: ``(id, lang_pred, score)``.
+def predict(docs: DataFrame, network: Network | None, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """Label whole texts: ``(id, lang_pred, score)``, and ``text`` if ``keep_text`` is set.
 
     The network gives every byte position of a text a probability per label; the
     label with the highest mean over all positions wins, and the mean is its
@@ -189,7 +189,8 @@ def predict(docs: DataFrame, network: Network | None, id_col: str = "doc_id", te
             best = means.argmax(1)
             names = network.labels if network else ["und"]
             yield pa.record_batch({"id": block.column("id"), "lang_pred": pa.array([names[i] if ok else "und" for i, ok in zip(best, lettered)]),
-                                   "score": pa.array(np.where(lettered, np.clip(means.max(1), 0, 1), 0.0))})
+                                   "score": pa.array(np.where(lettered, np.clip(means.max(1), 0, 1), 0.0)),
+                                   **({"text": texts} if keep_text else {})})
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInArrow(run, with_id(source, "lang_pred string, score double"))
+    return source.mapInArrow(run, with_id(source, "lang_pred string, score double" + ", text string" * keep_text))

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline on the odd rows that documents can have."""
 
+import pyarrow as pa
+
 import corpus_pipeline as pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id string, row int"
@@ -30,3 +32,14 @@ def test_texts_without_letters_go_even_if_no_document_has_a_language(spark):
     rows = [(1, "words"), (2, None), (3, "1 2 !"), (4, "漢字"), (5, "")]
     docs = spark.createDataFrame([(i, text, None) for i, text in rows], "doc_id long, text string, lang string")
     assert sorted(tuple(r) for r in pipeline.keep_languages(spark, docs, "").collect()) == [(1, "words", None), (4, "漢字", None)]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('made up ', 2000) AS text", "CAST(NULL AS string) AS lang")
+    pipeline.keep_languages(spark, docs, "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    assert docs.mapInArrow(sizes, "size long").agg({"size": "max"}).first()[0] < 5 << 20
